@@ -40,30 +40,33 @@ def exclusive_prefix_sums(hist: DataFrame, value_col: str, sum_cols, group_cols=
     if descending:
         key = -key
     h = hist.withColumn("_k", key)
+    # One non-null text key per group, so null group values join like any other.
+    gk = ["_gk"] if group_cols else []
+    if group_cols:
+        h = h.withColumn("_gk", F.to_json(F.struct(*[F.col(c) for c in group_cols])))
     probs = [i / buckets for i in range(1, buckets)]
     edges_agg = F.percentile_approx(F.col("_k"), probs, 1000).alias("_edges")
     if group_cols:
-        edges = h.groupBy(*group_cols).agg(edges_agg)
-        h = attach_small(h, edges, on=group_cols, how="left")
+        edges = h.groupBy("_gk").agg(edges_agg)
+        h = attach_small(h, edges, on="_gk", how="left")
     else:
         found = h.agg(edges_agg).first()[0] or []
         h = h.withColumn("_edges", F.array(*[F.lit(float(e)) for e in found])
                          if found else F.array().cast("array<double>"))
     h = (h.withColumn("_bucket", F.size(F.filter(F.col("_edges"), lambda e: e < F.col("_k"))))
           .drop("_edges"))
-    totals = h.groupBy(*group_cols, "_bucket").agg(*[F.sum(c).alias(f"_t_{c}") for c in sum_cols])
-    w_bucket = (Window.partitionBy(*group_cols).orderBy("_bucket")
+    totals = h.groupBy(*gk, "_bucket").agg(*[F.sum(c).alias(f"_t_{c}") for c in sum_cols])
+    w_bucket = (Window.partitionBy(*gk).orderBy("_bucket")
                 .rowsBetween(Window.unboundedPreceding, -1))
-    offsets = totals.select(*group_cols, "_bucket", *[
+    offsets = totals.select(*gk, "_bucket", *[
         F.coalesce(F.sum(f"_t_{c}").over(w_bucket), F.lit(0)).alias(f"_o_{c}") for c in sum_cols])
-    h = attach_small(h, offsets, on=group_cols + ["_bucket"], how="left")
-    order = F.col("_k")
-    w_in = (Window.partitionBy(*group_cols, "_bucket").orderBy(order)
+    h = attach_small(h, offsets, on=gk + ["_bucket"], how="left")
+    w_in = (Window.partitionBy(*gk, "_bucket").orderBy(F.col("_k"))
             .rowsBetween(Window.unboundedPreceding, -1))
     for c in sum_cols:
         h = h.withColumn(f"before_{c}",
                          F.col(f"_o_{c}") + F.coalesce(F.sum(c).over(w_in), F.lit(0)))
-    return h.drop("_k", "_bucket", *[f"_o_{c}" for c in sum_cols])
+    return h.drop("_k", "_bucket", *gk, *[f"_o_{c}" for c in sum_cols])
 
 
 def sequence_number(df: DataFrame, order: list[Column], out_col: str,
