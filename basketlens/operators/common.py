@@ -27,19 +27,26 @@ BROADCAST_ROW_LIMIT = 200_000
 
 def attach_small(big: DataFrame, small: DataFrame, on, how: str = "left",
                  max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Join ``small`` to ``big``, broadcasting ``small`` only below ``max_rows``.
+    """Join ``small`` to ``big``, broadcasting ``small`` only when it is proven small.
 
-    ``small`` is computed once (persisted) so the size check and the join
-    share one evaluation.
+    At most ``max_rows + 1`` rows of ``small`` are fetched.  When they are
+    all of it, they become a local relation that is broadcast (and the
+    summary is not computed a second time); otherwise the join is left to
+    a shuffle on the join keys.
     """
-    small = small.persist(StorageLevel.MEMORY_AND_DISK)
-    rows = small.count()
-    if rows <= max_rows:
-        return big.join(F.broadcast(small), on=on, how=how)
-    log.info("summary of %d rows exceeds the broadcast limit; using a shuffle join", rows)
+    rows = small.limit(max_rows + 1).collect()
+    if len(rows) <= max_rows:
+        local = big.sparkSession.createDataFrame(rows, small.schema)
+        return big.join(F.broadcast(local), on=on, how=how)
+    log.info("summary exceeds %d rows; using a shuffle join", max_rows)
     return big.join(small, on=on, how=how)
 
 
+def reuse(df: DataFrame) -> DataFrame:
+    """Persist an intermediate that several later steps read."""
+    return df.persist(StorageLevel.MEMORY_AND_DISK)
+
+
 def workspace(spark: SparkSession) -> str:
     """Shared folder for intermediate and published tables.
 

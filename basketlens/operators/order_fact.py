@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketlens.functions.labels import segment_by_cadence, is_yes
+from basketlens.operators.common import reuse
 from basketlens.operators.prepare import annual_value, impute_group_median
 
 ORDER_FACT_COLUMNS = [
@@ -38,7 +39,7 @@ def order_fact_split(lines: DataFrame, ready: DataFrame) -> tuple[DataFrame, Dat
     """(fact rows, dropped-line counts by reason) from raw lines and ready customers."""
     unique_lines = dedupe_lines(lines)
     customers = ready.select(*CUSTOMER_ATTRIBUTES)
-    joined = unique_lines.join(customers, "customer_id", "inner")
+    joined = reuse(unique_lines.join(customers, "customer_id", "inner"))
     filled = impute_group_median(joined, "review_rating", "category", "review_rating_imputed")
     fact = (filled
             .withColumn("received_discount", is_yes(F.col("discount_applied")))

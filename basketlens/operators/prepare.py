@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from basketlens.functions import labels as L
 from basketlens.functions.numeric import half_even_decimal, nan_to_null
-from basketlens.operators.common import attach_small
+from basketlens.operators.common import attach_small, reuse
 
 ANALYSIS_READY_COLUMNS = [
     "customer_id", "age", "age_band", "gender", "location", "category", "item_purchased",
@@ -91,7 +91,8 @@ def quarantine_reason() -> F.Column:
 
 def analysis_ready_split(current: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(ready rows, quarantined rows with ``reason``) from current snapshot rows."""
-    filled = impute_group_median(current, "review_rating", "category", "review_rating_imputed")
+    filled = impute_group_median(reuse(current), "review_rating", "category",
+                                 "review_rating_imputed")
     derived = add_derived_columns(filled).withColumn("_reason", quarantine_reason())
     derived = derived.withColumn("review_rating", F.col("review_rating").cast("decimal(3,2)"))
     ready = derived.where(F.col("_reason").isNull()).select(*ANALYSIS_READY_COLUMNS)
