@@ -2,7 +2,7 @@
 -- means rounded half away from zero from exact integer sums.
 SELECT category,
        count(*) AS orders,
-       sum(purchase_amount) AS revenue,
+       CAST(sum(purchase_amount) AS BIGINT) AS revenue,
        CAST(sign(sum(purchase_amount))
             * ((200 * abs(CAST(sum(purchase_amount) AS HUGEINT)) + count(purchase_amount))
                // (2 * count(purchase_amount))) / 100.0 AS DECIMAL(10,2)) AS avg_order_value,

@@ -1,5 +1,5 @@
 -- Headline dashboard cards over all fact lines.
-SELECT sum(purchase_amount) AS total_revenue,
+SELECT CAST(sum(purchase_amount) AS BIGINT) AS total_revenue,
        count(*) AS total_orders,
        count(DISTINCT customer_id) AS total_customers,
        sum(purchase_amount) / count(*) AS avg_order_value,

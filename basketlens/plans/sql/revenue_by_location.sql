@@ -1,2 +1,2 @@
 -- Revenue per ship-to location.
-SELECT location, sum(purchase_amount) AS revenue FROM fact GROUP BY location
+SELECT location, CAST(sum(purchase_amount) AS BIGINT) AS revenue FROM fact GROUP BY location

@@ -1,2 +1,2 @@
 -- One current snapshot row per customer.
-SELECT * FROM current_rows
+SELECT * REPLACE (timezone('UTC', extracted_at) AS extracted_at) FROM current_rows
