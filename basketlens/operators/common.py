@@ -18,11 +18,14 @@ import uuid
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, MapType, StructType
 
 log = logging.getLogger(__name__)
 
 # Largest summary, in rows, that may be broadcast to every task.
 BROADCAST_ROW_LIMIT = 200_000
+# Largest summary, in rows, written into a plan as literals.
+LITERAL_ROW_LIMIT = 1_000
 
 
 def attach_small(big: DataFrame, small: DataFrame, on, how: str = "left",
@@ -30,16 +33,36 @@ def attach_small(big: DataFrame, small: DataFrame, on, how: str = "left",
     """Join ``small`` to ``big``, broadcasting ``small`` only when it is proven small.
 
     At most ``max_rows + 1`` rows of ``small`` are fetched.  When they are
-    all of it, they become a local relation that is broadcast (and the
-    summary is not computed a second time); otherwise the join is left to
-    a shuffle on the join keys.
+    all of it, they are broadcast: up to ``LITERAL_ROW_LIMIT`` rows of plain
+    columns become an inline table of literals, whose plan is the same
+    every time the same summary is built, so persisted stages built on top
+    of it are found again by later jobs; larger summaries become a local
+    relation.  Otherwise the join is left to a shuffle on the join keys.
     """
     rows = small.limit(max_rows + 1).collect()
-    if len(rows) <= max_rows:
-        local = big.sparkSession.createDataFrame(rows, small.schema)
-        return big.join(F.broadcast(local), on=on, how=how)
-    log.info("summary exceeds %d rows; using a shuffle join", max_rows)
-    return big.join(small, on=on, how=how)
+    if len(rows) > max_rows:
+        log.info("summary exceeds %d rows; using a shuffle join", max_rows)
+        return big.join(small, on=on, how=how)
+    spark = big.sparkSession
+    plain = not any(isinstance(f.dataType, (ArrayType, MapType, StructType))
+                    for f in small.schema.fields)
+    if plain and len(rows) <= LITERAL_ROW_LIMIT:
+        local = literal_table(spark, rows, small.schema)
+    else:
+        local = spark.createDataFrame(rows, small.schema)
+    return big.join(F.broadcast(local), on=on, how=how)
+
+
+def literal_table(spark: SparkSession, rows, schema: StructType) -> DataFrame:
+    """A table of ``rows`` written into the plan as literals."""
+    fields = schema.fields
+    if not rows:
+        return (spark.range(1)
+                .select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in fields])
+                .where(F.lit(False)))
+    structs = [F.struct(*[F.lit(row[i]).cast(f.dataType).alias(f.name)
+                          for i, f in enumerate(fields)]) for row in rows]
+    return spark.range(1).select(F.inline(F.array(*structs)))
 
 
 def reuse(df: DataFrame) -> DataFrame:

@@ -1,7 +1,10 @@
 """Line-level purchase fact built from order lines and cleaned customers.
 
 Order lines are redelivered as exact copies, so lines are first reduced to
-one row per ``line_id`` (a shuffle on a near-unique key, hence no skew).
+one row per ``line_id``: a distinct over the line columns the fact needs,
+which equals one row per ``line_id`` because copies agree in every column.
+A distinct is a hash aggregate with a map-side combine, and it shuffles only
+the projected columns.
 They are then inner-joined to the analysis-ready customers on
 ``customer_id``.  The customer side comes out of the snapshot merge already
 hash-partitioned by ``customer_id``, so only the lines move; the guest
@@ -30,14 +33,25 @@ CUSTOMER_ATTRIBUTES = ["customer_id", "is_subscriber", "age_band", "gender", "lo
                        "previous_purchases", "purchases_per_year", "purchase_frequency_days"]
 
 
+# Order-line columns carried into the fact.
+FACT_LINE_COLUMNS = ["line_id", "order_id", "customer_id", "item_purchased", "category",
+                     "location", "season", "purchase_amount", "review_rating",
+                     "discount_applied"]
+
+
 def dedupe_lines(lines: DataFrame) -> DataFrame:
-    """One row per ``line_id``; redelivered copies are identical, so any copy serves."""
-    return lines.dropDuplicates(["line_id"])
+    """One row per ``line_id`` of ``lines`` (which must include ``line_id``).
+
+    Rows with the same ``line_id`` are copies, equal in every column, so a
+    distinct over any projection that keeps ``line_id`` leaves exactly one
+    row per line.
+    """
+    return lines.dropDuplicates()
 
 
 def order_fact_split(lines: DataFrame, ready: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(fact rows, dropped-line counts by reason) from raw lines and ready customers."""
-    unique_lines = dedupe_lines(lines)
+    unique_lines = dedupe_lines(lines.select(*FACT_LINE_COLUMNS))
     customers = ready.select(*CUSTOMER_ATTRIBUTES)
     joined = reuse(unique_lines.join(customers, "customer_id", "inner"))
     filled = impute_group_median(joined, "review_rating", "category", "review_rating_imputed")
