@@ -25,7 +25,7 @@ log = logging.getLogger(__name__)
 # Largest summary, in rows, that may be broadcast to every task.
 BROADCAST_ROW_LIMIT = 200_000
 # Largest summary, in rows, written into a plan as literals.
-LITERAL_ROW_LIMIT = 1_000
+LITERAL_ROW_LIMIT = 100
 
 
 def attach_small(big: DataFrame, small: DataFrame, on, how: str = "left",
