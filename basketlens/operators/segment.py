@@ -29,6 +29,9 @@ from pyspark.sql import functions as F
 from basketlens.functions.labels import SEGMENT_NAMES
 from basketlens.functions.numeric import half_even_decimal
 
+# Most k-means fits that model selection runs at the same time.
+MAX_CONCURRENT_FITS = 16
+
 FEATURES = ["age", "purchase_amount", "previous_purchases", "purchases_per_year",
             "est_annual_value"]
 
@@ -54,11 +57,13 @@ def _vector(df: DataFrame, cols) -> DataFrame:
 
 
 def fit_kmeans(z: DataFrame, ks=range(2, 7), starts: int = 10, seed: int = 42,
-               max_iter: int = 300, parallelism: int = 4) -> dict:
+               max_iter: int = 300, parallelism: int | None = None) -> dict:
     """Best-of-``starts`` k-means model per k (lowest training cost).
 
     Fits run concurrently from a thread pool; each fit is itself a set of
-    distributed Spark jobs over the persisted feature vectors.
+    distributed Spark jobs over the persisted feature vectors.  Each job is
+    small next to the scheduling cost of its tasks, so by default as many
+    fits run at once as the session has task slots, up to ``MAX_CONCURRENT_FITS``.
     """
     from pyspark.ml.clustering import KMeans
 
@@ -73,6 +78,9 @@ def fit_kmeans(z: DataFrame, ks=range(2, 7), starts: int = 10, seed: int = 42,
         return k, s, model.summary.trainingCost, model
 
     jobs = [(k, s) for k in ks for s in range(starts)]
+    if parallelism is None:
+        slots = z.sparkSession.sparkContext.defaultParallelism
+        parallelism = max(1, min(len(jobs), slots, MAX_CONCURRENT_FITS))
     with ThreadPoolExecutor(max_workers=parallelism) as pool:
         results = list(pool.map(fit, jobs))
     best: dict = {}
