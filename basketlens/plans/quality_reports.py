@@ -10,7 +10,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, FloatType
+from pyspark.sql.types import (
+    BinaryType, BooleanType, ByteType, DateType, DoubleType, FloatType, IntegerType, LongType,
+    ShortType, StringType, TimestampNTZType, TimestampType,
+)
 
 from basketlens.functions import labels as L
 from basketlens.functions.numeric import half_even_decimal, nan_to_null, safe_ratio
@@ -206,17 +209,22 @@ def constraint_audit_report(star: Star) -> DataFrame:
 
 
 def approx_column_profile_report(df: DataFrame, exact_below: int = 1000,
-                                 rsd: float = 0.01) -> DataFrame:
+                                 lg_config_k: int = 14) -> DataFrame:
     """Exact fill counts and sketch-based distinct counts per column.
 
-    Columns whose estimate is small are recounted exactly in a second pass
-    over those columns only, so low cardinalities are exact.
+    Distinct counts come from HLL sketches (``hll_sketch_agg``) with
+    ``2**lg_config_k`` buckets, about 0.8% relative standard error at the
+    default.  Columns whose estimate is small are recounted exactly in a
+    second pass over those columns only, so low cardinalities are exact.
     """
     cols = df.columns
+    types = {f.name: f.dataType for f in df.schema.fields}
     present = {c: F.when(~_missing(df, c), F.col(c)) for c in cols}
     first = df.agg(F.count(F.lit(1)).alias("_n"),
                    *[F.count(present[c]).alias(f"nn_{c}") for c in cols],
-                   *[F.approx_count_distinct(present[c], rsd).alias(f"ad_{c}") for c in cols]
+                   *[F.hll_sketch_estimate(F.hll_sketch_agg(
+                       _sketch_input(present[c], types[c]), lg_config_k)).alias(f"ad_{c}")
+                     for c in cols]
                    ).first()
     small = [c for c in cols if first[f"ad_{c}"] <= exact_below]
     exact = {}
@@ -230,6 +238,19 @@ def approx_column_profile_report(df: DataFrame, exact_below: int = 1000,
         data, "column_name string, non_null bigint, missing bigint, approx_unique bigint")
 
 
+def _sketch_input(value: F.Column, data_type) -> F.Column:
+    """The value in a type HLL sketches accept, one-to-one with the original."""
+    if isinstance(data_type, (StringType, IntegerType, LongType, BinaryType)):
+        return value
+    if isinstance(data_type, (TimestampType, TimestampNTZType)):
+        return F.unix_micros(value.cast("timestamp"))
+    if isinstance(data_type, DateType):
+        return F.unix_date(value)
+    if isinstance(data_type, (ShortType, ByteType, BooleanType)):
+        return value.cast("int")
+    return value.cast("string")
+
+
 def approx_customers_by_location_report(lines: DataFrame, exact_below: int = 1000,
                                         rsd: float = 0.01) -> DataFrame:
     """Lines and estimated distinct customers per location; small counts exact."""
