@@ -133,27 +133,25 @@ def silhouettes(points: DataFrame, feature_cols, label_cols, anchors_per_block:
         xa = a[feature_cols].to_numpy(dtype=float)
         xr = r[feature_cols].to_numpy(dtype=float)
         wr = r["w"].to_numpy(dtype=float)
-        labels = [r[lc].to_numpy() for lc in label_cols]
-        acc = {}
+        # Per labeling: its clusters and, per reference point, the column of its cluster.
+        coded = [np.unique(r[lc].to_numpy(), return_inverse=True) for lc in label_cols]
+        dsums = [np.zeros((len(xa), len(cls))) for cls, _ in coded]
         for start in range(0, len(xr), ref_chunk):
             stop = start + ref_chunk
             diff = xa[:, None, :] - xr[None, start:stop, :]
             d = np.sqrt((diff * diff).sum(axis=2))
             w = wr[start:stop]
-            for li, lab in enumerate(labels):
-                chunk = lab[start:stop]
-                for cl in np.unique(chunk):
-                    mask = chunk == cl
-                    key = (li, int(cl))
-                    dsum = d[:, mask] @ w[mask]
-                    wsum = float(w[mask].sum())
-                    if key in acc:
-                        acc[key] = (acc[key][0] + dsum, acc[key][1] + wsum)
-                    else:
-                        acc[key] = (dsum, wsum)
+            for li, (cls, inv) in enumerate(coded):
+                weights = np.zeros((len(w), len(cls)))
+                weights[np.arange(len(w)), inv[start:stop]] = w
+                dsums[li] += d @ weights
         pids = a["pid"].to_numpy()
-        frames = [pd.DataFrame({"pid": pids, "lab": li, "cl": cl, "dsum": ds, "wsum": ws})
-                  for (li, cl), (ds, ws) in acc.items()]
+        frames = []
+        for li, (cls, inv) in enumerate(coded):
+            wsums = np.bincount(inv, weights=wr, minlength=len(cls))
+            for ci, cl in enumerate(cls):
+                frames.append(pd.DataFrame({"pid": pids, "lab": li, "cl": int(cl),
+                                            "dsum": dsums[li][:, ci], "wsum": wsums[ci]}))
         return pd.concat(frames, ignore_index=True)
 
     sums = both.groupBy("ablk").applyInPandas(block_sums, out_schema)
