@@ -3,19 +3,28 @@
 from __future__ import annotations
 
 import os
-import re
-from collections.abc import Iterator
 from functools import lru_cache
 
+import regex
 from tokenizers import Tokenizer
 
 #: Words that a Python worker keeps encoded. Frequent words come early, so a full
 #: cache stays as it is; the limit bounds memory and never changes a result.
-CACHE_WORDS = 500_000
-#: Characters of text encoded together.
-BATCH_CHARS = 4_000_000
-#: Where the cuts below would not be places that the tokenizer cuts as well.
-_UNSAFE = re.compile(r"[\W_][.,]|\s\s|\s\Z|\0")
+CACHE_WORDS = 600_000
+#: Texts where a single space is not always a place at which the tokenizer cuts as well.
+_UNSAFE = regex.compile(r"\s\s|\s\Z")
+#: Words in which letters may belong together with what follows them.
+_JOINED = regex.compile(r"['\p{M}]")
+_PARTS = regex.compile(r" ?\p{L}+|\P{L}+")
+#: Latin letters that no normalisation joins or changes in length.
+_LATIN = regex.compile(r" ?[A-Za-z\u00C0-\u00D6\u00D8-\u00F6\u00F8-\u012F]+")
+
+
+def _byte_letters() -> dict[int, str]:
+    """The printable letter by which byte-level vocabularies write each byte."""
+    plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    rest = [b for b in range(256) if b not in plain]
+    return {b: chr(b) for b in plain} | {b: chr(256 + i) for i, b in enumerate(rest)}
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -27,47 +36,68 @@ class WordCachedEncoder:
     """Encodes texts to little-endian unsigned 32-bit ids, as the tokenizer itself would.
 
     A byte-pair tokenizer that splits text before merging never merges across the
-    place before a single white space, or before a full stop or comma that follows a
-    letter or digit. Texts are cut there and each distinct piece is encoded once.
-    Texts where that rule does not hold go through the tokenizer whole.
+    place before a single space, or between letters and other characters. Texts are
+    cut there and each distinct piece is encoded once. Texts with runs of white space
+    go through the tokenizer whole.
     """
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
+        self.model = self.tokenizer.model
         self.known: dict[str, bytes] = {}
+        self.ids = [i.to_bytes(4, "little") for i in range(self.tokenizer.get_vocab_size())]
+        self.letters = _byte_letters()
+        lower, upper, spaced = (self._call([x])[0] for x in ("a", "A", " a"))
+        self.lower, self.space = lower == upper, lower != spaced
 
-    def whole(self, texts: list[str]) -> list[bytes]:
-        """Ids of texts or pieces, without the cache."""
-        found = self.tokenizer.encode_batch(texts, add_special_tokens=False)
-        return [b"".join([i.to_bytes(4, "little") for i in x.ids]) for x in found]
+    def _call(self, texts: list[str]) -> list[bytes]:
+        ids = self.ids
+        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return [b"".join([ids[i] for i in x.ids]) for x in found]
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Ids of each text; null counts as empty."""
-        out: list[bytes] = []
-        batch: list[str] = []
-        size = 0
-        for text in texts:
-            batch.append(text or "")
-            size += len(batch[-1])
-            if size > BATCH_CHARS:
-                out += self._batch(batch)
-                batch, size = [], 0
-        return out + self._batch(batch)
-
-    def _batch(self, texts: list[str]) -> list[bytes]:
-        cut = [None if _UNSAFE.search(x) else
-               x.replace(" ", "\0 ").replace("\n", "\0\n").replace(".", "\0.").replace(",", "\0,").split("\0")
-               for x in texts]
+        return [self._text(text) if text else b"" for text in texts]
+
+    def _text(self, text: str) -> bytes:
+        if _UNSAFE.search(text):
+            return self._call([text])[0]
         known = self.known
-        new = list({w for pieces in cut if pieces for w in pieces if w not in known})
-        extra = dict(zip(new, self.whole(new), strict=True))
+        pieces = text.replace(" ", "\0 ").split("\0") if "\0" not in text else [text]
+        try:
+            return b"".join([known[p] for p in pieces])
+        except KeyError:
+            extra = {p: self._word(p) for p in set(pieces) if p not in known}
         if len(known) < CACHE_WORDS:
             known.update(extra)
-            extra = {}
-        find = (lambda w: known.get(w) or extra.get(w, b"")) if extra else known.__getitem__
-        return [self.whole([text])[0] if pieces is None else b"".join(map(find, pieces))
-                for text, pieces in zip(texts, cut, strict=True)]
+        return b"".join([known[p] if p in known else extra[p] for p in pieces])
+
+    def _word(self, piece: str) -> bytes:
+        """Ids of a word that may have a space before it."""
+        if _LATIN.fullmatch(piece):
+            return self._letters(piece)
+        if _JOINED.search(piece):
+            return self._call([piece])[0]
+        return b"".join(map(self._part, _PARTS.findall(piece)))
+
+    def _part(self, part: str) -> bytes:
+        found = self.known.get(part)
+        if found is None:
+            found = self._letters(part) if _LATIN.fullmatch(part) else self._call([part])[0]
+            if len(self.known) < CACHE_WORDS:
+                self.known[part] = found
+        return found
+
+    def _letters(self, piece: str) -> bytes:
+        """Ids of one run of Latin letters, straight from the tokenizer's merge rules."""
+        if self.lower:
+            piece = piece.lower()
+        if not self.space:
+            piece = piece.lstrip(" ")
+        as_bytes = piece.encode().decode("latin-1").translate(self.letters)
+        ids = self.ids
+        return b"".join([ids[t.id] for t in self.model.tokenize(as_bytes)])
 
 
 @lru_cache(maxsize=4)
@@ -75,9 +105,3 @@ def encoder(path: str) -> WordCachedEncoder:
     """One encoder per Python worker and tokenizer file."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     return WordCachedEncoder(path)
-
-
-def ids_crc32_parts(ids: bytes, size: int) -> Iterator[tuple[int, bytes]]:
-    """Cut ids into pieces of at most ``size`` tokens, with each piece's start."""
-    for start in range(0, len(ids), 4 * size):
-        yield start // 4, ids[start:start + 4 * size]
