@@ -40,8 +40,8 @@ def _chunks(cut: int) -> Column:
                     lambda x: x.lines > 1)
 
 
-def repeated_lines(docs: DataFrame) -> DataFrame:
-    """(doc_id, drop): the line numbers, from 1, that repeat an earlier passage."""
+def passage_lines(docs: DataFrame) -> DataFrame:
+    """(doc_id, marks): lines of passages that occur more than once, by number from 1, and whether they occur before."""
     lines = _lines(F.col("text"))
     hashes = docs.where("doc_id is not null and text is not null") \
         .select("doc_id", F.transform(lines, lambda x: F.xxhash64(x)).alias("h"),
@@ -57,28 +57,33 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     found = found.join(origin, "key") \
         .select("doc_id", "first", F.size("key").alias("lines"),
                 ((F.col("doc_id") != F.col("keeper")) | (F.col("first") != F.col("origin"))).alias("again"))
-    spans = stored(found.select("doc_id", "again", F.explode(
-        F.sequence(F.col("first"), F.col("first") + F.col("lines") - 1)).alias("line"))
-        .groupBy("doc_id", "line").agg(F.max("again").alias("again"))
-        .groupBy("doc_id").agg(F.collect_list(F.struct("line", "again")).alias("marks")), "repeated-lines")
-    # Compare the bytes of all lines involved: a hash that stands for two texts proves nothing.
-    texts = docs.select("doc_id", "text").join(spans, "doc_id").withColumn("all", lines) \
-        .select("doc_id", F.explode("marks").alias("mark"), "all") \
-        .select("doc_id", "mark.line", "mark.again", F.element_at("all", F.col("mark.line")).alias("text")) \
-        .withColumn("h", F.xxhash64("text"))
-    texts = stored(texts, "compared-lines")
-    false = texts.select("h", "text").distinct().groupBy("h").count().where("count > 1").select("h")
-    return texts.where("again").join(false, "h", "left_anti").groupBy("doc_id").agg(F.collect_set("line").alias("drop"))
+    return found.select("doc_id", "again", F.explode(
+        F.sequence(F.col("first"), F.col("first") + F.col("lines") - 1)).alias("line")) \
+        .groupBy("doc_id", "line").agg(F.max("again").alias("again")) \
+        .groupBy("doc_id").agg(F.collect_list(F.struct("line", "again")).alias("marks"))
+
+
+def _ambiguous(marked: DataFrame) -> DataFrame:
+    """(doc_id, __spare): marked lines whose hash stands for different texts, found by comparing their bytes."""
+    lines = marked.where("__marks is not null") \
+        .select("doc_id", _lines(F.col("text")).alias("all"), F.explode("__marks.line").alias("line")) \
+        .select("doc_id", "line", F.element_at("all", F.col("line")).alias("text")).withColumn("h", F.xxhash64("text"))
+    false = lines.select("h", "text").distinct().groupBy("h").count().where("count > 1").select("h")
+    return stored(lines.join(false, "h").groupBy("doc_id").agg(F.collect_set("line").alias("__spare")), "ambiguous-lines")
 
 
 def without_repeated_lines(docs: DataFrame) -> DataFrame:
     """``docs`` without repeated passages; n_chars, where there is one, follows the text."""
-    drop = repeated_lines(docs)
-    kept = F.array_join(F.filter(F.transform(_lines(F.col("text")), lambda x, i: F.when(
-        ~F.array_contains("drop", i + 1), x)), lambda x: x.isNotNull()), "\n")
-    changed = F.when(F.col("drop").isNull(), F.col("text")).otherwise(kept)
-    out = docs.join(drop, "doc_id", "left").withColumn("text", changed)
+    # Each document moves once, next to its marks, whatever the number of marks.
+    marked = stored(docs.join(passage_lines(docs).withColumnRenamed("marks", "__marks").hint("merge"), "doc_id", "left").select(*docs.columns, "__marks"), "marked-lines")
+    spare = _ambiguous(marked)
+    marked = marked.withColumn("__spare", F.array().cast("array<int>")) if spare.isEmpty() else marked.join(spare, "doc_id", "left")
+    drop = F.transform(F.filter("__marks", lambda x: x.again), lambda x: x.line)
+    drop = F.array_except(drop, F.coalesce("__spare", F.array().cast("array<int>")))
+    marked = marked.withColumn("__drop", drop)
+    kept = F.array_join(F.filter(_lines(F.col("text")), lambda x, i: ~F.array_contains("__drop", i + 1)), "\n")
+    changed = F.coalesce(F.size("__drop") > 0, F.lit(False))
+    columns = {"text": F.when(changed, kept).otherwise(F.col("text"))}
     if "n_chars" in docs.columns:
-        out = out.withColumn("n_chars", F.when(F.col("drop").isNull(), F.col("n_chars"))
-                             .otherwise(F.length("text").cast(docs.schema["n_chars"].dataType)))
-    return out.select(*docs.columns)
+        columns["n_chars"] = F.when(changed, F.length(kept).cast(docs.schema["n_chars"].dataType)).otherwise(F.col("n_chars"))
+    return marked.withColumns(columns).select(*docs.columns)

@@ -158,7 +158,7 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Keep the taken words of each text, with the white space after them."""
     for batch in batches:
         texts: list[bytes] = []
-        spans = batch["spans"].to_pylist()
+        spans = batch["__spans"].to_pylist()
         for row, stop, data, offsets in text_slices(batch["text"]):
             words = words_of(data, offsets)
             whole = data.tobytes()
@@ -169,8 +169,8 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 texts.append(b"".join(whole[starts[min(x["first_word"], last)]:starts[min(x["last_word"], last)]]
                                       for x in spans[row + k]))
         columns = [pa.array([x.decode("utf-8", "replace") for x in texts], pa.string()) if name == "text" else batch[name]
-                   for name in batch.schema.names if name != "spans"]
-        yield pa.RecordBatch.from_arrays(columns, [n for n in batch.schema.names if n != "spans"])
+                   for name in batch.schema.names if name != "__spans"]
+        yield pa.RecordBatch.from_arrays(columns, [n for n in batch.schema.names if n != "__spans"])
 
 
 def mix_documents(docs: DataFrame) -> DataFrame:
@@ -178,7 +178,7 @@ def mix_documents(docs: DataFrame) -> DataFrame:
 
     Columns are those of ``docs``. Rows with equal doc_id each give their own words.
     """
-    _, taken = mixed_blocks(docs)
+    _, taken = mixed_blocks(docs.select("doc_id", "source", "text"))
     span = F.struct("first_word", "last_word")
-    parts = taken.groupBy("doc_id", "turn").agg(F.sort_array(F.collect_list(span)).alias("spans")).drop("turn")
-    return docs.join(parts, "doc_id").select(*docs.columns, "spans").mapInArrow(_cut, docs.schema)
+    parts = taken.groupBy("doc_id", "turn").agg(F.sort_array(F.collect_list(span)).alias("__spans")).drop("turn")
+    return docs.join(parts, "doc_id").select(*docs.columns, "__spans").mapInArrow(_cut, docs.schema)

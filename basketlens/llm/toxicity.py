@@ -157,7 +157,7 @@ def fitted(docs: DataFrame, labels: DataFrame) -> Classifier:
     """Fit on labelled rows of ``docs`` that aren't held out."""
     chosen = labels.where(~held_out() & F.col("toxic").isin(0, 1)).select("doc_id", "toxic") \
         .orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE)
-    return fit(docs.join(F.broadcast(chosen), "doc_id"))  # at most SAMPLE rows of two numbers
+    return fit(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"))  # at most SAMPLE rows of two numbers
 
 
 def toxicity_scores(docs: DataFrame, labels: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
