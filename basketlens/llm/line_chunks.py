@@ -4,8 +4,8 @@ A rolling hash over the hashes of neighbouring lines chooses where chunks end, s
 same passage is cut alike wherever it stands. Several independent hashes cut the same
 text, so that some chunk starts with the passage's first line. A chunk of two or more
 lines, or one line as long as a passage, that also occurs before is removed; the first
-occurrence by doc_id and line stays. Lines go only if all lines with their hash have
-the same bytes.
+occurrence by doc_id and line stays. Chunks are told apart by 128 bits of hash over their
+lines' hashes, and lines go only if all lines with their hash have the same bytes.
 
 Defined cases: null text stays null; a document whose lines all go keeps an empty text;
 rows without doc_id stay as they are; rows with equal doc_id count as one document, and
@@ -49,13 +49,14 @@ def passage_lines(docs: DataFrame) -> DataFrame:
     alone = F.transform(F.filter(F.sequence(F.lit(1), F.size("h")), lambda i: F.element_at("long", i.cast("int"))),
                         lambda i: F.struct(i.alias("first"), F.lit(1).alias("lines")))
     chunks = hashes.select("doc_id", "h", F.explode(F.array_distinct(F.concat(alone, *map(_chunks, range(CUTS))))).alias("x")) \
-        .select("doc_id", F.col("x.first").alias("first"), F.slice("h", F.col("x.first"), F.col("x.lines")).alias("key"))
+        .select("doc_id", "x.first", "x.lines", F.slice("h", F.col("x.first"), F.col("x.lines")).alias("of")) \
+        .select("doc_id", "first", "lines", F.xxhash64("of").alias("a"), F.xxhash64(F.lit("second"), "of").alias("b"))
     chunks = stored(chunks, "line-chunks")
-    known = chunks.groupBy("key").agg(F.min("doc_id").alias("keeper"), F.count("*").alias("n")).where("n > 1")
-    found = chunks.join(known.drop("n"), "key")
-    origin = found.where("doc_id = keeper").groupBy("key").agg(F.min("first").alias("origin"))
-    found = found.join(origin, "key") \
-        .select("doc_id", "first", F.size("key").alias("lines"),
+    known = chunks.groupBy("a", "b").agg(F.min("doc_id").alias("keeper"), F.count("*").alias("n")).where("n > 1")
+    found = chunks.join(known.drop("n"), ["a", "b"])
+    origin = found.where("doc_id = keeper").groupBy("a", "b").agg(F.min("first").alias("origin"))
+    found = found.join(origin, ["a", "b"]) \
+        .select("doc_id", "first", "lines",
                 ((F.col("doc_id") != F.col("keeper")) | (F.col("first") != F.col("origin"))).alias("again"))
     return found.select("doc_id", "again", F.explode(
         F.sequence(F.col("first"), F.col("first") + F.col("lines") - 1)).alias("line")) \

@@ -14,5 +14,5 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     executor costs no more than the tasks it ran.
     """
     path = run_folder(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
