@@ -28,6 +28,8 @@ from basketlens.llm.tokens import encoder
 
 #: Tokens that are packed together in one task.
 GROUP_TOKENS = 8_000_000
+#: Sequences that the search fails to fill others from, one after the other, before it ends.
+PATIENCE = 20
 _PIECE = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 
@@ -84,7 +86,8 @@ def swap_search(bins: list[list[int]], sizes: list[int], room: int) -> list[list
     least = -(-sum(fill) // room)
     stuck: set[int] = set()
     alive = set(range(len(bins)))
-    while len(alive) > least and (open_ := alive - stuck):
+    failures = 0
+    while len(alive) > least and failures < PATIENCE and (open_ := alive - stuck):
         source = min(open_, key=lambda k: (fill[k], k))
         changed = False
         for k in sorted((k for k in alive if k != source and fill[source] <= fill[k] < room), key=lambda k: -fill[k]):
@@ -97,6 +100,7 @@ def swap_search(bins: list[list[int]], sizes: list[int], room: int) -> list[list
             if not bins[source]:
                 alive.discard(source)
                 break
+        failures = 0 if changed else failures + 1
         if not changed:
             stuck.add(source)
     return [bins[k] for k in sorted(alive)]
