@@ -10,9 +10,12 @@ from tokenizers import Tokenizer
 
 #: Words that a Python worker keeps encoded. Frequent words come early, so a full
 #: cache stays as it is; the limit bounds memory and never changes a result.
-CACHE_WORDS = 600_000
+CACHE_WORDS = 1_000_000
 #: Texts where a single space is not always a place at which the tokenizer cuts as well.
 _UNSAFE = regex.compile(r"\s\s|\s\Z")
+#: White space other than the space and the line break, which few texts have.
+_RARE_SPACES = "\t\r\v\f\x1c\x1d\x1e\x1f\x85\xa0\u1680\u2028\u2029\u202f\u205f\u3000" + "".join(map(chr, range(0x2000, 0x200B)))
+_DOUBLE_SPACES = ("  ", " \n", "\n ", "\n\n")
 #: Words in which letters may belong together with what follows them.
 _JOINED = regex.compile(r"['\p{M}]")
 _PARTS = regex.compile(r" ?\p{L}+|\P{L}+")
@@ -32,6 +35,13 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+def _has_runs(text: str) -> bool:
+    """Whether white space follows white space or ends the text."""
+    if any(x in text for x in _DOUBLE_SPACES) or text[-1].isspace():
+        return True
+    return any(x in text for x in _RARE_SPACES) and bool(_UNSAFE.search(text))
+
+
 class WordCachedEncoder:
     """Encodes texts to little-endian unsigned 32-bit ids, as the tokenizer itself would.
 
@@ -46,6 +56,7 @@ class WordCachedEncoder:
         self.tokenizer.encode_special_tokens = True
         self.model = self.tokenizer.model
         self.known: dict[str, bytes] = {}
+        self.parts: dict[str, bytes] = {}
         self.ids = [i.to_bytes(4, "little") for i in range(self.tokenizer.get_vocab_size())]
         self.letters = _byte_letters()
         lower, upper, spaced = (self._call([x])[0] for x in ("a", "A", " a"))
@@ -61,32 +72,41 @@ class WordCachedEncoder:
         return [self._text(text) if text else b"" for text in texts]
 
     def _text(self, text: str) -> bytes:
-        if _UNSAFE.search(text):
+        if _has_runs(text):
             return self._call([text])[0]
-        known = self.known
-        pieces = text.replace(" ", "\0 ").split("\0") if "\0" not in text else [text]
-        try:
-            return b"".join([known[p] for p in pieces])
-        except KeyError:
-            extra = {p: self._word(p) for p in set(pieces) if p not in known}
-        if len(known) < CACHE_WORDS:
-            known.update(extra)
-        return b"".join([known[p] if p in known else extra[p] for p in pieces])
+        first, *words = text.split(" ")
+        ids = list(map(self.known.get, words))
+        at = -1
+        for _ in range(ids.count(None)):
+            at = ids.index(None, at + 1)
+            ids[at] = self._spaced(words[at])
+        return self._word(first) + b"".join(ids)
+
+    def _spaced(self, word: str) -> bytes:
+        """Ids of a word with a space before it, kept while there's room."""
+        found = self.known.get(word)
+        if found is None:
+            found = self._word(" " + word)
+            if len(self.known) < CACHE_WORDS:
+                self.known[word] = found
+        return found
 
     def _word(self, piece: str) -> bytes:
         """Ids of a word that may have a space before it."""
-        if _LATIN.fullmatch(piece):
+        if (piece[1:].isalpha() and piece.isascii() and piece[0] == " ") or _LATIN.fullmatch(piece):
             return self._letters(piece)
         if _JOINED.search(piece):
             return self._call([piece])[0]
         return b"".join(map(self._part, _PARTS.findall(piece)))
 
     def _part(self, part: str) -> bytes:
-        found = self.known.get(part)
+        if part[0] == " " and len(part) > 1 and _LATIN.fullmatch(part):
+            return self._spaced(part[1:])
+        found = self.parts.get(part)
         if found is None:
             found = self._letters(part) if _LATIN.fullmatch(part) else self._call([part])[0]
-            if len(self.known) < CACHE_WORDS:
-                self.known[part] = found
+            if len(self.parts) < CACHE_WORDS // 10:
+                self.parts[part] = found
         return found
 
     def _letters(self, piece: str) -> bytes:
@@ -95,7 +115,8 @@ class WordCachedEncoder:
             piece = piece.lower()
         if not self.space:
             piece = piece.lstrip(" ")
-        as_bytes = piece.encode().decode("latin-1").translate(self.letters)
+        as_bytes = piece.replace(" ", self.letters[32]) if piece.isascii() else \
+            piece.encode().decode("latin-1").translate(self.letters)
         ids = self.ids
         return b"".join([ids[t.id] for t in self.model.tokenize(as_bytes)])
 
