@@ -51,12 +51,11 @@ def shingle_sets(data: np.ndarray, offsets: np.ndarray, width: int) -> tuple[np.
     edges = np.concatenate(([0], np.cumsum(made)))
     first = np.repeat(words.firsts[:-1] - edges[:-1], made) + np.arange(edges[-1])
     last = np.repeat(words.firsts[1:], made)
+    hashes = np.append(words.hashes, np.uint64(1))
     codes = np.zeros(edges[-1], np.uint64)
     for k in range(width):
         at = first + k
-        inside = at < last
-        codes = codes * np.uint64(0x9E3779B97F4A7C15) + np.where(
-            inside, words.hashes[np.minimum(at, max(len(words.hashes) - 1, 0))] if len(words.hashes) else 0, 1)
+        codes = codes * np.uint64(0x9E3779B97F4A7C15) + hashes[np.where(at < last, at, -1)]
     codes = mix(codes)
     for a, b in zip(edges[:-1], edges[1:], strict=True):
         codes[a:b].sort()
