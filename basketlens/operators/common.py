@@ -1,11 +1,8 @@
 """Small building blocks shared by the operators.
 
-* ``attach_small`` joins a summary table (medians per category, dimension
-  keys, quantile edges) to a large table.  The summary is persisted, counted,
-  and broadcast only when the count proves it small; otherwise the join is
-  left to a shuffle, so nothing unbounded is ever broadcast.
-* ``workspace`` resolves the shared folder that jobs write intermediate and
-  published tables to: the session's ``spark.checkpoint.dir``.
+``workspace`` resolves the shared folder that jobs write intermediate and
+published tables to: the session's ``spark.checkpoint.dir``.  ``stored``
+keeps an intermediate table there.
 """
 
 from __future__ import annotations
@@ -15,60 +12,10 @@ import os
 import tempfile
 import uuid
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, MapType, StructType
 
 log = logging.getLogger(__name__)
 
-# Largest summary, in rows, that may be broadcast to every task.
-BROADCAST_ROW_LIMIT = 200_000
-# Largest summary, in rows, written into a plan as literals.
-LITERAL_ROW_LIMIT = 100
-
-
-def attach_small(big: DataFrame, small: DataFrame, on, how: str = "left",
-                 max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Join ``small`` to ``big``, broadcasting ``small`` only when it is proven small.
-
-    At most ``max_rows + 1`` rows of ``small`` are fetched.  When they are
-    all of it, they are broadcast: up to ``LITERAL_ROW_LIMIT`` rows of plain
-    columns become an inline table of literals, whose plan is the same
-    every time the same summary is built, so persisted stages built on top
-    of it are found again by later jobs; larger summaries become a local
-    relation.  Otherwise the join is left to a shuffle on the join keys.
-    """
-    rows = small.limit(max_rows + 1).collect()
-    if len(rows) > max_rows:
-        log.info("summary exceeds %d rows; using a shuffle join", max_rows)
-        return big.join(small, on=on, how=how)
-    spark = big.sparkSession
-    plain = not any(isinstance(f.dataType, (ArrayType, MapType, StructType))
-                    for f in small.schema.fields)
-    if plain and len(rows) <= LITERAL_ROW_LIMIT:
-        local = literal_table(spark, rows, small.schema)
-    else:
-        local = spark.createDataFrame(rows, small.schema)
-    return big.join(F.broadcast(local), on=on, how=how)
-
-
-def literal_table(spark: SparkSession, rows, schema: StructType) -> DataFrame:
-    """A table of ``rows`` written into the plan as literals."""
-    fields = schema.fields
-    if not rows:
-        return (spark.range(1)
-                .select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in fields])
-                .where(F.lit(False)))
-    structs = [F.struct(*[F.lit(row[i]).cast(f.dataType).alias(f.name)
-                          for i, f in enumerate(fields)]) for row in rows]
-    return spark.range(1).select(F.inline(F.array(*structs)))
-
-
-def reuse(df: DataFrame) -> DataFrame:
-    """Persist an intermediate that several later steps read."""
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
-
 
 def workspace(spark: SparkSession) -> str:
     """Shared folder for intermediate and published tables.
@@ -99,7 +46,12 @@ def run_folder(spark: SparkSession, name: str) -> str:
     return os.path.join(workspace(spark), "runs", f"{name}-{uuid.uuid4().hex[:12]}")
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Reliable checkpoint into the shared checkpoint folder."""
-    workspace(df.sparkSession)
-    return df.checkpoint(eager=True)
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write an intermediate table to a folder of its own and read it back.
+
+    What is read afterwards is the same each time, also where a step before
+    it samples its input or an executor is lost.
+    """
+    path = run_folder(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

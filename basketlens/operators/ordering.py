@@ -22,7 +22,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from basketlens.operators.common import attach_small
+from basketlens.operators.common import stored
+
 
 DEFAULT_BUCKETS = 64
 
@@ -48,7 +49,7 @@ def exclusive_prefix_sums(hist: DataFrame, value_col: str, sum_cols, group_cols=
     edges_agg = F.percentile_approx(F.col("_k"), probs, 1000).alias("_edges")
     if group_cols:
         edges = h.groupBy("_gk").agg(edges_agg)
-        h = attach_small(h, edges, on="_gk", how="left")
+        h = h.join(edges, on="_gk", how="left")
     else:
         found = h.agg(edges_agg).first()[0] or []
         h = h.withColumn("_edges", F.array(*[F.lit(float(e)) for e in found])
@@ -60,7 +61,7 @@ def exclusive_prefix_sums(hist: DataFrame, value_col: str, sum_cols, group_cols=
                 .rowsBetween(Window.unboundedPreceding, -1))
     offsets = totals.select(*gk, "_bucket", *[
         F.coalesce(F.sum(f"_t_{c}").over(w_bucket), F.lit(0)).alias(f"_o_{c}") for c in sum_cols])
-    h = attach_small(h, offsets, on=gk + ["_bucket"], how="left")
+    h = h.join(offsets, on=gk + ["_bucket"], how="left")
     w_in = (Window.partitionBy(*gk, "_bucket").orderBy(F.col("_k"))
             .rowsBetween(Window.unboundedPreceding, -1))
     for c in sum_cols:
@@ -75,20 +76,22 @@ def sequence_number(df: DataFrame, order: list[Column], out_col: str,
 
     Rows are range-partitioned and sorted within partitions; each row's
     number is its partition's offset plus its index inside the partition.
-    Only per-partition counts (one row per partition) are combined.
+    Only per-partition counts (one row per partition) are combined.  The
+    sorted rows are stored before they are counted: range partitioning
+    samples its input, and a second run could draw other partition edges.
     """
     spark = df.sparkSession
     if partitions is None:
         partitions = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
     ranged = df.repartitionByRange(partitions, *order).sortWithinPartitions(*order)
     tagged = ranged.withColumn("_mid", F.monotonically_increasing_id())
-    tagged = tagged.withColumn("_part", F.shiftright(F.col("_mid"), 33))
+    tagged = stored(tagged.withColumn("_part", F.shiftright(F.col("_mid"), 33)), "numbered")
     counts = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"),
                                          F.min("_mid").alias("_first"))
     w = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_part", "_first",
                             F.coalesce(F.sum("_n").over(w), F.lit(0)).alias("_offset"))
-    out = attach_small(tagged, offsets, on="_part", how="left")
+    out = tagged.join(offsets, on="_part", how="left")
     return (out.withColumn(out_col, (F.col("_offset") + F.col("_mid") - F.col("_first") + 1)
                            .cast("bigint"))
                .drop("_mid", "_part", "_first", "_offset"))

@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 
 from basketlens.functions import labels as L
 from basketlens.functions.numeric import half_even_decimal, nan_to_null
-from basketlens.operators.common import attach_small, reuse
 
 ANALYSIS_READY_COLUMNS = [
     "customer_id", "age", "age_band", "gender", "location", "category", "item_purchased",
@@ -57,7 +56,7 @@ def impute_group_median(df: DataFrame, value_col: str, group_col: str,
     if medians is None:
         medians = group_medians(df, value_col, group_col, med_col)
     clean = nan_to_null(F.col(value_col))
-    out = attach_small(df.withColumn(value_col, clean), medians, on=group_col, how="left")
+    out = df.withColumn(value_col, clean).join(medians, on=group_col, how="left")
     return (out.withColumn(flag_col, F.col(value_col).isNull() & F.col(med_col).isNotNull())
                .withColumn(value_col, F.coalesce(F.col(value_col), F.col(med_col)))
                .drop(med_col))
@@ -91,7 +90,7 @@ def quarantine_reason() -> F.Column:
 
 def analysis_ready_split(current: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(ready rows, quarantined rows with ``reason``) from current snapshot rows."""
-    filled = impute_group_median(reuse(current), "review_rating", "category",
+    filled = impute_group_median(current, "review_rating", "category",
                                  "review_rating_imputed")
     derived = add_derived_columns(filled).withColumn("_reason", quarantine_reason())
     derived = derived.withColumn("review_rating", F.col("review_rating").cast("decimal(3,2)"))

@@ -8,19 +8,14 @@ numbers.  Means and shares use the notebook rule (round half to even).
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from basketlens.functions import labels as L
 from basketlens.functions.numeric import half_even_decimal, safe_ratio
-from basketlens.operators.common import attach_small
 from basketlens.operators.ordering import exclusive_prefix_sums
 from basketlens.plans.pipeline import ready_rows
 
-log = logging.getLogger(__name__)
-
 
 def label_frame(spark: SparkSession, name: str, order_name: str, labels) -> DataFrame:
     """A small (label, order) table listing every label, used to show empty groups."""
@@ -81,14 +76,15 @@ def most_valuable_customers_report(ready: DataFrame, top: int = 100) -> DataFram
 
 
 def age_quartile_bands_report(spark: SparkSession, ready: DataFrame) -> DataFrame:
-    """Four bands at the exact age quartiles; no rows if two edges coincide."""
+    """Four bands at the exact age quartiles; fails if two edges coincide."""
     ages = ready.where(F.col("age").isNotNull())
     edges = ages.agg(F.percentile(F.col("age"), [0.0, 0.25, 0.5, 0.75, 1.0]).alias("e")).first()["e"]
     schema = ("age_quartile_band string, band_order int, lower_edge double, upper_edge double, "
               "customers bigint")
-    if not edges or len(set(edges)) < len(edges):
-        log.error("age quartile edges are not distinct (%s); no bands produced", edges)
+    if not edges:
         return spark.createDataFrame([], schema)
+    if len(set(edges)) < len(edges):
+        raise ValueError(f"age quartile edges are not distinct: {edges}")
     band = None
     for i, label in enumerate(L.AGE_QUARTILE_LABELS):
         lo, hi = float(edges[i]), float(edges[i + 1])
@@ -163,7 +159,7 @@ def box_summary_report(ready: DataFrame) -> DataFrame:
         F.percentile(F.col("value"), [0.25, 0.5, 0.75]).alias("_q"))
     quart = quart.select("metric", "flag", F.col("_q")[0].alias("q1"),
                          F.col("_q")[1].alias("median"), F.col("_q")[2].alias("q3"))
-    joined = attach_small(long, quart, ["metric", "flag"], "inner")
+    joined = long.join(quart, ["metric", "flag"], "inner")
     iqr = F.col("q3") - F.col("q1")
     lo = F.col("q1") - 1.5 * iqr
     hi = F.col("q3") + 1.5 * iqr

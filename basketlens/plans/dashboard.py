@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from basketlens.functions import labels as L
 from basketlens.functions.numeric import safe_ratio
-from basketlens.operators.common import attach_small
 from basketlens.operators.ordering import exclusive_prefix_sums
 from basketlens.plans.pipeline import fact_rows, ready_rows
 
@@ -265,7 +264,7 @@ def dense_revenue_rank(fact: DataFrame, member: str, rank_col: str) -> DataFrame
     ranked = exclusive_prefix_sums(values, "revenue", ["one"], descending=True)
     ranks = ranked.select("revenue", (F.col("before_one") + 1).cast("int").alias(rank_col))
     distinct_values = ranks.agg(F.count(F.lit(1)).alias("n")).first()["n"]
-    out = attach_small(per, ranks, "revenue", "left")
+    out = per.join(ranks, "revenue", "left")
     return out.select(member, "revenue", F.coalesce(F.col(rank_col), F.lit(distinct_values + 1))
                       .cast("int").alias(rank_col))
 

@@ -103,10 +103,10 @@ def notebook_run_job(spark: SparkSession, data_dir: str, out_dir: str) -> DataFr
     }
     summary = _store(spark, outputs, os.path.join(out_dir, "outputs"))
     extracts = publish.publish_extracts(spark, {
-        **star.tables(), "analysis_ready": ready,
+        **star.tables(), "analysis_ready_build": ready,
         "mart_category_season": outputs["mart_category_season"],
         "mart_segment_summary": outputs["mart_segment_summary"],
-        "mart_hypothesis_tests": outputs["mart_hypothesis_tests"]}, out_dir)
+        "hypothesis_tests_mart": outputs["mart_hypothesis_tests"]}, out_dir)
     return summary.unionByName(extracts.select(
         F.concat(F.lit("extract:"), F.col("extract_name"), F.lit("."), F.col("format"))
         .alias("output"), "rows"))

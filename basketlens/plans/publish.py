@@ -8,6 +8,7 @@ publish step reads its output back and compares it with the source.
 from __future__ import annotations
 
 import os
+from decimal import ROUND_HALF_EVEN, Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -73,7 +74,7 @@ def load_warehouse(spark: SparkSession, star: Star, url: str) -> DataFrame:
 
 
 def publish_extracts(spark: SparkSession, outputs: dict, out_dir: str,
-                     parquet_copies=("analysis_ready",)) -> DataFrame:
+                     parquet_copies=("analysis_ready_build",)) -> DataFrame:
     """Write each output as CSV (and some as Parquet), read back and compare.
 
     Returns (extract_name, format, rows).  Raises when a read-back differs.
@@ -101,10 +102,10 @@ def publish_outputs(spark: SparkSession, data_dir: str, out_dir: str) -> dict:
     ready = analysis_ready_job(spark, data_dir, out_dir)
     star = publish_star(spark, build_star(ready), os.path.join(out_dir, "star"))
     outputs = dict(star.tables())
-    outputs["analysis_ready"] = ready
+    outputs["analysis_ready_build"] = ready
     outputs["mart_category_season"] = marts.category_season_mart(ready)
     outputs["mart_segment_summary"] = marts.segment_summary_mart(ready)
-    outputs["mart_hypothesis_tests"] = hypothesis_tests_report(ready)
+    outputs["hypothesis_tests_mart"] = hypothesis_tests_report(ready)
     return outputs
 
 
@@ -126,7 +127,9 @@ def executive_summary_report(spark: SparkSession, ready: DataFrame, segmentation
     share = decile.first()["top_decile_share"]
 
     def half_even(x, dp):
-        return None if x is None else round(float(x), dp)
+        if x is None:
+            return None
+        return float(Decimal(repr(float(x))).quantize(Decimal(1).scaleb(-dp), ROUND_HALF_EVEN))
 
     row = (t["customers"], t["revenue"], half_even(t["avg"], 2), t["eav"],
            lead["top_category"] if lead else None,

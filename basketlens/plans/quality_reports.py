@@ -17,7 +17,6 @@ from pyspark.sql.types import (
 
 from basketlens.functions import labels as L
 from basketlens.functions.numeric import half_even_decimal, nan_to_null, safe_ratio
-from basketlens.operators.common import attach_small
 from basketlens.operators.order_fact import dedupe_lines
 from basketlens.operators.prepare import impute_group_median
 from basketlens.operators.star import Star
@@ -262,7 +261,7 @@ def approx_customers_by_location_report(lines: DataFrame, exact_below: int = 100
     keyed = lines.withColumn("_lk", F.to_json(F.struct("location")))
     exact = (keyed.join(small, "_lk", "left_semi").groupBy("_lk")
              .agg(F.count_distinct("customer_id").alias("exact")))
-    out = attach_small(approx, exact, "_lk", "left")
+    out = approx.join(exact, "_lk", "left")
     return out.select("location", "lines",
                       F.coalesce(F.col("exact"), F.col("approx")).cast("bigint")
                       .alias("approx_customers"))

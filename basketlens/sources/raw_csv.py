@@ -9,7 +9,7 @@ stays inside Spark's JVM expressions:
 * ``""``, ``NA`` and ``NaN`` fields are null;
 * data lines bind to their file's header by name, so column order is free and
   extra columns are ignored.  The header table has one row per file and is
-  joined with a size-checked broadcast.
+  joined by file name.
 
 Unreadable lines are not dropped silently: ``parse_extract_files`` returns
 them with a reason (blank line, field count, a number that is not a number,
@@ -24,10 +24,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketlens.functions.labels import SNAPSHOT_HEADERS
-from basketlens.operators.common import attach_small
 
-# A CSV field: a quoted run (with doubled quotes inside) or an unquoted run.
-CSV_FIELD_PATTERN = r'(?:^|,)("(?:[^"]|"")*"|[^,]*)'
+# A CSV field after its comma: a quoted run (with doubled quotes inside) or an unquoted run.
+CSV_FIELD_PATTERN = r',("(?:[^"]|"")*"|[^,]*)'
 
 # Field text read as missing.
 NULL_TOKENS = ["", "NA", "NaN"]
@@ -44,7 +43,7 @@ def strip_cr(col: Column) -> Column:
 
 def split_csv(line: Column) -> Column:
     """Array of unquoted field texts of one CSV line."""
-    raw = F.regexp_extract_all(line, F.lit(CSV_FIELD_PATTERN), 1)
+    raw = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(CSV_FIELD_PATTERN), 1)
 
     def unquote(f: Column) -> Column:
         inner = F.regexp_extract(f, r'^"(.*)"$', 1)
@@ -88,7 +87,7 @@ def parse_extract_files(files: DataFrame) -> ParsedExtract:
         "_accepted", F.size(F.array_except(expected, F.col("header"))) == 0)
     data = (files.where(F.col("line_no") > 1)
             .withColumn("_text", strip_cr(F.col("line"))))
-    data = attach_small(data, headers, "file_name", "left")
+    data = data.join(headers, "file_name", "left")
     fields = split_csv(F.col("_text"))
     data = data.withColumn("_fields", fields)
 
