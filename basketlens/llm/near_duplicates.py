@@ -172,10 +172,9 @@ def _search(reps: DataFrame, least: float) -> tuple[DataFrame, list[DataFrame]]:
         like = F.col("likeness") >= least
         pairs.append(compared.where(like & (F.col("doc_id") != F.col("pivot")))
                      .select(F.least("doc_id", "pivot").alias("a"), F.greatest("doc_id", "pivot").alias("b")))
-        turn = F.pmod(F.xxhash64("path", "turn"), F.lit(TOKENS // 2)).cast("int")
-        members = compared.where(~like).select("path", "doc_id", F.explode(F.array(F.lit(0), F.lit(1))).alias("turn")) \
-            .join(reps.select("doc_id", "tokens"), "doc_id") \
-            .select("doc_id", F.xxhash64("path", "turn", _token(F.col("tokens"), turn)).alias("path"))
+        turn = F.pmod(F.xxhash64("path", F.lit("turn")), F.lit(TOKENS // 2)).cast("int")
+        members = compared.where(~like).select("path", "doc_id").join(reps.select("doc_id", "tokens"), "doc_id") \
+            .select("doc_id", F.xxhash64("path", _token(F.col("tokens"), turn)).alias("path"))
     nodes = small[0]
     for more in small[1:]:
         nodes = nodes.union(more)

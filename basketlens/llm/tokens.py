@@ -10,7 +10,7 @@ from tokenizers import Tokenizer
 
 #: Words that a Python worker keeps encoded. Frequent words come early, so a full
 #: cache stays as it is; the limit bounds memory and never changes a result.
-CACHE_WORDS = 1_000_000
+CACHE_WORDS = 700_000
 #: Texts where a single space is not always a place at which the tokenizer cuts as well.
 _UNSAFE = regex.compile(r"\s\s|\s\Z")
 #: White space other than the space and the line break, which few texts have.

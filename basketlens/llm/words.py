@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Bytes of text handled at a time.
-SLICE_BYTES = 2_000_000
+SLICE_BYTES = 1_000_000
 
 
 def byte_set(*members: int) -> np.ndarray:
