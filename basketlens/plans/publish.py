@@ -15,11 +15,12 @@ from pyspark.sql import functions as F
 
 from basketlens.operators.common import run_folder
 from basketlens.operators.prepare import analysis_ready_split
+from basketlens.operators.snapshot import merge_extracts
 from basketlens.operators.star import STAR_TABLES, Star, build_star, integrity_checks, row_counts
 from basketlens.plans import customer_reports, marts, pipeline
 from basketlens.plans.segmentation import segment_customers
 from basketlens.plans.stat_tests import hypothesis_tests_report
-from basketlens.sources import sinks
+from basketlens.sources import sinks, tables
 
 
 def publish_star(spark: SparkSession, star: Star, out_dir: str) -> Star:
@@ -148,9 +149,12 @@ def executive_summary_report(spark: SparkSession, ready: DataFrame, segmentation
 
 # Named jobs ---------------------------------------------------------------
 
-def snapshot_current_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One current row per customer from all snapshot extracts."""
-    return pipeline.current_rows(spark, data_dir)
+def snapshot_current_rows(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
+    """One current row per customer, merged into the customer table in ``table_dir``.
+
+    Without a ``table_dir`` the run starts a new table under the workspace.
+    """
+    return merge_extracts(tables.shopper_extract(spark, data_dir), table_dir or run_folder(spark, "customers"))
 
 
 def analysis_ready_build(spark: SparkSession, data_dir: str) -> DataFrame:

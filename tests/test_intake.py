@@ -7,6 +7,7 @@ import os
 from pyspark.sql import functions as F
 
 from basketlens.operators.ordering import sequence_number
+from basketlens.operators.snapshot import current_snapshot, merge_extracts
 from basketlens.plans import pipeline
 from basketlens.sources.raw_csv import split_csv
 from basketlens.streaming import order_lines
@@ -45,3 +46,21 @@ def test_new_extracts_are_seen_in_the_same_session(spark, data_root, scratch_dir
         pipeline.ready_rows(spark, scratch_dir).count()
         held = spark.read.parquet(target).select("customer_id").distinct().count()
         assert pipeline.current_rows(spark, scratch_dir).count() == held
+
+
+def test_customer_table_takes_each_extract_once_and_resumes(spark, data_root, scratch_dir):
+    rows = spark.read.parquet(os.path.join(data_root, "sf0.001", "shopper_extract.parquet"))
+    table = os.path.join(scratch_dir, "customers")
+    ids = sorted(r.extract_id for r in rows.select("extract_id").distinct().collect())
+    assert len(ids) > 1
+    late, rest = F.col("extract_id") == ids[0], F.col("extract_id") != ids[0]
+    merge_extracts(rows.where(rest), table)
+    # A run that stopped before its log entry leaves customers that no later run may read.
+    rows.limit(3).write.parquet(os.path.join(table, "customers-stopped"))
+    merge_extracts(rows.where(late), table)
+    merged = merge_extracts(rows, table)
+    expected = current_snapshot(rows)
+    assert merged.exceptAll(expected).isEmpty() and expected.exceptAll(merged).isEmpty()
+    log = spark.read.parquet(os.path.join(table, "processed_extracts"))
+    assert sorted(r.extract_id for r in log.collect()) == ids
+    assert log.agg(F.max("version")).first()[0] == 2
