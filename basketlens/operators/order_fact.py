@@ -6,10 +6,10 @@ which equals one row per ``line_id`` because copies agree in every column.
 A distinct is a hash aggregate with a map-side combine, and it shuffles only
 the projected columns.
 They are then inner-joined to the analysis-ready customers on
-``customer_id``.  The customer side comes out of the snapshot merge already
-hash-partitioned by ``customer_id``, so only the lines move; the guest
-account that holds a large share of lines is split by adaptive skew-join
-handling rather than landing in one task.  Missing line ratings take the
+``customer_id``.  Pass customers that are read from storage: adaptive
+execution splits the guest account that holds a large share of lines only
+where both sides of the join are shuffled for it, which is not so when the
+customers come straight from the snapshot merge.  Missing line ratings take the
 interpolated median of the category's line ratings.
 """
 

@@ -12,7 +12,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from basketlens.operators.order_fact import order_fact_split
+from basketlens.operators.common import stored
+from basketlens.operators.order_fact import CUSTOMER_ATTRIBUTES, order_fact_split
 from basketlens.operators.prepare import analysis_ready_split
 from basketlens.operators.snapshot import current_snapshot
 from basketlens.operators.star import Star, build_star
@@ -32,7 +33,8 @@ def ready_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fact_split(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return order_fact_split(tables.order_lines(spark, data_dir), ready_rows(spark, data_dir))
+    customers = stored(ready_rows(spark, data_dir).select(*CUSTOMER_ATTRIBUTES), "fact-customers")
+    return order_fact_split(tables.order_lines(spark, data_dir), customers)
 
 
 def fact_rows(spark: SparkSession, data_dir: str) -> DataFrame:
