@@ -6,9 +6,8 @@
   fit with the lowest within-cluster squared distance, for each candidate k.
 * ``silhouettes`` computes the exact mean Euclidean silhouette for several
   labelings at once.  Customers with identical feature vectors are merged
-  into weighted points first; anchor points are then split into blocks of a
-  few thousand, every reference point is sent to every block, and each task
-  walks the references in chunks with NumPy, emitting per-anchor,
+  into weighted points first and dealt to blocks of a few thousand.  Each
+  task compares two blocks in chunks with NumPy, emitting per-anchor,
   per-cluster distance sums rather than pairs.  Memory per task stays
   bounded by the block and chunk sizes; the work is quadratic in the number
   of distinct feature vectors, which is inherent to the exact statistic.
@@ -28,6 +27,7 @@ from pyspark.sql import functions as F
 
 from basketlens.functions.labels import SEGMENT_NAMES
 from basketlens.functions.numeric import half_even_decimal
+from basketlens.operators.common import stored
 
 # Most k-means fits that model selection runs at the same time.
 MAX_CONCURRENT_FITS = 16
@@ -99,24 +99,29 @@ def assign(models: dict, data: DataFrame) -> DataFrame:
     return out.drop("features")
 
 
-def silhouettes(points: DataFrame, feature_cols, label_cols, anchors_per_block: int = 2000,
-                ref_chunk: int = 2048) -> DataFrame:
+def silhouettes(points: DataFrame, feature_cols, label_cols, block_rows: int = 4000,
+                ref_chunk: int = 512) -> DataFrame:
     """Exact mean Euclidean silhouette of each labeling in ``label_cols``.
 
     ``points`` holds one row per customer with the features and integer
     labels.  Returns one row per labeling: label, customers, clusters,
     silhouette (null with fewer than two clusters).
+
+    Distinct points are dealt to blocks of about ``block_rows``.  A task holds
+    two blocks and sums the distances between them per cluster, so its memory
+    does not grow with the number of points.
     """
     feature_cols, label_cols = list(feature_cols), list(label_cols)
     key_cols = feature_cols + label_cols
     distinct = (points.groupBy(*key_cols).agg(F.count(F.lit(1)).alias("w"))
                 .withColumn("pid", F.xxhash64(*key_cols)))
-    distinct = distinct.persist(StorageLevel.MEMORY_AND_DISK)
-    n_points = distinct.count()
-    blocks = max(1, min(4096, -(-n_points // anchors_per_block)))
+    distinct = stored(distinct, "silhouette-points")
+    blocks = max(1, -(-distinct.count() // block_rows))
     distinct = distinct.withColumn("blk", F.pmod(F.col("pid"), F.lit(blocks)).cast("int"))
-    anchors = distinct.withColumn("ablk", F.col("blk")).withColumn("role", F.lit("anchor"))
-    refs = (distinct.withColumn("ablk", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+    every_block = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
+    anchors = (distinct.withColumn("ablk", F.col("blk")).withColumn("rblk", every_block)
+               .withColumn("role", F.lit("anchor")))
+    refs = (distinct.withColumn("ablk", every_block).withColumn("rblk", F.col("blk"))
             .withColumn("role", F.lit("ref")))
     both = anchors.unionByName(refs)
     out_schema = "pid long, lab int, cl int, dsum double, wsum double"
@@ -154,7 +159,8 @@ def silhouettes(points: DataFrame, feature_cols, label_cols, anchors_per_block:
                                             "dsum": dsums[li][:, ci], "wsum": wsums[ci]}))
         return pd.concat(frames, ignore_index=True)
 
-    sums = both.groupBy("ablk").applyInPandas(block_sums, out_schema)
+    sums = (both.groupBy("ablk", "rblk").applyInPandas(block_sums, out_schema)
+            .groupBy("pid", "lab", "cl").agg(F.sum("dsum").alias("dsum"), F.sum("wsum").alias("wsum")))
     own = distinct.select("pid", "w", F.explode(F.array(*[
         F.struct(F.lit(i).alias("lab"), F.col(c).cast("int").alias("own"))
         for i, c in enumerate(label_cols)])).alias("_l")).select("pid", "w", "_l.*")

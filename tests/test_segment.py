@@ -34,7 +34,7 @@ def test_silhouette_matches_distance_matrix(spark):
     rows = [(i, x, y, c, c % 2) for i, (x, y, c) in enumerate(pts)]
     df = spark.createDataFrame(rows, "customer_id long, fx double, fy double, l1 int, l2 int")
     got = {r["label"]: r for r in silhouettes(df, ["fx", "fy"], ["l1", "l2"],
-                                              anchors_per_block=13, ref_chunk=17).collect()}
+                                              block_rows=13, ref_chunk=17).collect()}
     xy = [(x, y) for _, x, y, _, _ in rows]
     assert got["l1"]["customers"] == len(rows)
     assert got["l1"]["clusters"] == 4
