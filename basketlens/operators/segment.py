@@ -68,8 +68,8 @@ def fit_kmeans(z: DataFrame, ks=range(2, 7), starts: int = 10, seed: int = 42,
     from pyspark.ml.clustering import KMeans
 
     zcols = [c for c in z.columns if c.startswith("z_")]
-    data = _vector(z, zcols).select("customer_id", "features").persist(
-        StorageLevel.MEMORY_AND_DISK)
+    data = stored(_vector(z, zcols).select("customer_id", "features"), "segment-features")
+    data.persist(StorageLevel.MEMORY_AND_DISK)
 
     def fit(args):
         k, s = args
@@ -83,6 +83,7 @@ def fit_kmeans(z: DataFrame, ks=range(2, 7), starts: int = 10, seed: int = 42,
         parallelism = max(1, min(len(jobs), slots, MAX_CONCURRENT_FITS))
     with ThreadPoolExecutor(max_workers=parallelism) as pool:
         results = list(pool.map(fit, jobs))
+    data.unpersist()
     best: dict = {}
     for k, s, cost, model in results:
         if k not in best or cost < best[k][0]:

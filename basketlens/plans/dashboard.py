@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from basketlens.functions import labels as L
 from basketlens.functions.numeric import safe_ratio
+from basketlens.operators.common import stored
 from basketlens.operators.ordering import exclusive_prefix_sums
 from basketlens.plans.pipeline import fact_rows, ready_rows
 
@@ -114,7 +115,7 @@ def category_item_matrix_report(fact: DataFrame) -> DataFrame:
            .agg(F.grouping_id().alias("_gid"), revenue().alias("revenue"),
                 F.avg("review_rating").alias("avg_review_rating")))
     level = F.when(F.col("_gid") == 0, 0).when(F.col("_gid") == 1, 1).otherwise(2)
-    out = out.withColumn("level", level.cast("int")).drop("_gid").persist()
+    out = stored(out.withColumn("level", level.cast("int")).drop("_gid"), "category-items")
     grand = out.where(F.col("level") == 2).select("revenue").first()
     total = grand["revenue"] if grand else None
     return out.select("category", "item_purchased", "level", "revenue",
@@ -303,7 +304,7 @@ def top_share_by_cutoff(per_customer: DataFrame, n: int) -> dict:
 
 
 def top_decile_customer_revenue_report(spark: SparkSession, fact: DataFrame) -> DataFrame:
-    per = fact.groupBy("customer_id").agg(revenue().alias("revenue")).persist()
+    per = stored(fact.groupBy("customer_id").agg(revenue().alias("revenue")), "customer-revenue")
     n = per.count()
     r = top_share_by_cutoff(per, n)
     top_rev = r["top_revenue"] if r["top_revenue"] is not None else (0 if n else None)
@@ -318,7 +319,7 @@ def top_decile_customer_revenue_dim_report(spark: SparkSession, ready: DataFrame
                                            fact: DataFrame) -> DataFrame:
     dim = ready.select("customer_id")
     per_line = fact.groupBy("customer_id").agg(revenue().alias("revenue"))
-    per = dim.join(per_line, "customer_id", "left").persist()
+    per = stored(dim.join(per_line, "customer_id", "left"), "customer-revenue")
     n = per.count()
     r = top_share_by_cutoff(per, n)
     line_total = fact.agg(revenue().alias("t")).first()["t"]
