@@ -4,10 +4,12 @@ A document is the set of its word shingles. Documents with equal sets form a cla
 and one member of each class goes on. Every tree sends each document down the path
 of its minwise tokens: documents that share the token chosen at a node meet again
 below it. Small nodes are compared exhaustively by sketches. In large nodes every
-document is compared with a few pivots, and those like no pivot branch again.
-Candidate pairs are confirmed on the full shingle sets, and links join into
-components. Independent trees repeat the search, so the chance to miss a pair at the
-threshold t is about (1 - t) to the power of their number.
+document is compared with a few pivots and branches again, by the tokens that fewest
+pivots have. So texts from one template part by what they have besides it, and those
+that share more than the template stay together. Candidate pairs are confirmed on the
+full shingle sets, and links join into components. Independent trees repeat the search.
+Outside large nodes the chance to miss a pair at the threshold t is about (1 - t) to the
+power of their number; in a large family it grows as a pair shares less of its own.
 
 Defined cases: null or empty text has an empty set and links with nothing; fewer
 words than a shingle has form one shingle; rows with equal doc_id count as one
@@ -30,12 +32,14 @@ from basketlens.llm.words import mix, text_slices, words_of
 
 #: Independent trees of the search.
 TREES = 10
-#: Minwise tokens kept per document: whole for branching, one byte each for sketches.
+#: Minwise tokens kept per document, whole for branching and one byte each for sketches.
 TOKENS = 128
 #: Nodes up to this size are compared exhaustively.
 SMALL_NODE = 200
 #: Documents that every member of a large node is compared with.
 PIVOTS = 8
+#: Ways by which a document that resembles a pivot goes on.
+BRANCHES = 3
 #: A sketch may show this much less similarity than the pair really has.
 SKETCH_SLACK = 0.12
 
@@ -82,7 +86,7 @@ def _profiles(width: int):
                 sketch = ((tokens * np.uint32(0x85EBCA6B)) >> np.uint32(24)).astype(np.uint8)
                 yield pa.RecordBatch.from_arrays([
                     batch["doc_id"].slice(row, n), pa.array(np.diff(edges)), pa.array(keys[0]), pa.array(keys[1]),
-                    pa.array([x.tobytes() for x in tokens[:, :TOKENS // 2]], pa.binary()),
+                    pa.array([x.tobytes() for x in tokens], pa.binary()),
                     pa.array([x.tobytes() for x in sketch], pa.binary())],
                     ["doc_id", "n_shingles", "set_a", "set_b", "tokens", "sketch"])
     return run
@@ -134,18 +138,36 @@ def _forest(i: np.ndarray, j: np.ndarray, size: int) -> tuple[np.ndarray, np.nda
     return i[kept], j[kept]
 
 
-def _pivot_likeness(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The pivot that each member of a large node is most like."""
-    for batch in batches:
-        own = byte_rows(pa.chunked_array([batch["sketch"]]), TOKENS)
-        joined = batch["pivot_sketches"]
-        pivots = np.frombuffer(b"".join(joined.to_pylist()), np.uint8).reshape(len(own), -1, TOKENS)
-        like = (pivots == own[:, None]).mean(2)
-        best = like.argmax(1)
-        ids = np.array(batch["pivots"].to_pylist(), np.int64).reshape(len(own), -1)
-        yield pa.RecordBatch.from_arrays(
-            [batch["path"], batch["doc_id"], pa.array(ids[np.arange(len(own)), best]),
-             pa.array(like[np.arange(len(own)), best])], ["path", "doc_id", "pivot", "likeness"])
+def _branches(least: float):
+    """The pivot that each member of a large node is most like, and the nodes it goes on to.
+
+    Members with the tokens of all pivots go no further: they are as like the pivots as each other.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        place = np.arange(TOKENS, dtype=np.uint64) << np.uint64(32)
+        for whole in batches:
+            for at in range(0, whole.num_rows, 1_000):
+                batch = whole.slice(at, 1_000)
+                own = byte_rows(pa.chunked_array([batch["sketch"]]), TOKENS)
+                tokens = byte_rows(pa.chunked_array([batch["tokens"]]), 4 * TOKENS).copy().view(np.uint32)
+                pivots = byte_rows(pa.chunked_array([batch["pivot_sketches"]]), PIVOTS * TOKENS)
+                same = pivots.reshape(-1, PIVOTS, TOKENS) == own[:, None]
+                like, rows = same.mean(2), np.arange(len(own))
+                best = like.argmax(1)
+                ids = np.array(batch["pivots"].to_pylist(), np.int64).reshape(-1, PIVOTS)
+                # Tokens in an order of the node's own, after the number of pivots that have them.
+                path = mix(batch["path"].to_numpy().view(np.uint64))[:, None]
+                held = same.sum(1).astype(np.uint64)
+                order = np.partition((held << np.uint64(60)) | (mix(path ^ (place | tokens)) >> np.uint64(4)),
+                                     range(BRANCHES), 1)[:, :BRANCHES]
+                goes = (order >> np.uint64(60) == 0) & (like.max(1) >= least)[:, None]
+                goes[:, 0] = order[:, 0] >> np.uint64(60) < PIVOTS
+                cuts = pa.array(np.concatenate(([0], np.cumsum(goes.sum(1)))), pa.int32())
+                yield pa.RecordBatch.from_arrays(
+                    [batch["doc_id"], pa.array(ids[rows, best]), pa.array(like[rows, best]),
+                     pa.ListArray.from_arrays(cuts, pa.array(mix(order[goes]).view(np.int64)))],
+                    ["doc_id", "pivot", "likeness", "paths"])
+    return run
 
 
 def _search(reps: DataFrame, least: float) -> tuple[DataFrame, list[DataFrame]]:
@@ -167,14 +189,11 @@ def _search(reps: DataFrame, least: float) -> tuple[DataFrame, list[DataFrame]]:
             .agg(F.sort_array(F.collect_list(F.struct("doc_id", "sketch"))).alias("all")) \
             .select("path", F.col("all.doc_id").alias("pivots"),
                     F.expr("aggregate(all.sketch, cast('' as binary), (x, y) -> concat(x, y))").alias("pivot_sketches"))
-        compared = stored(large.join(reps.select("doc_id", "sketch"), "doc_id").join(pivots, "path").mapInArrow(
-            _pivot_likeness, "path long, doc_id long, pivot long, likeness double"), "pivots")
-        like = F.col("likeness") >= least
-        pairs.append(compared.where(like & (F.col("doc_id") != F.col("pivot")))
+        compared = stored(large.join(reps.select("doc_id", "tokens", "sketch"), "doc_id").join(pivots, "path").mapInArrow(
+            _branches(least), "doc_id long, pivot long, likeness double, paths array<long>"), "pivots")
+        pairs.append(compared.where((F.col("likeness") >= least) & (F.col("doc_id") != F.col("pivot")))
                      .select(F.least("doc_id", "pivot").alias("a"), F.greatest("doc_id", "pivot").alias("b")))
-        turn = F.pmod(F.xxhash64("path", F.lit("turn")), F.lit(TOKENS // 2)).cast("int")
-        members = compared.where(~like).select("path", "doc_id").join(reps.select("doc_id", "tokens"), "doc_id") \
-            .select("doc_id", F.xxhash64("path", _token(F.col("tokens"), turn)).alias("path"))
+        members = compared.select("doc_id", F.explode("paths").alias("path"))
     nodes = small[0]
     for more in small[1:]:
         nodes = nodes.union(more)

@@ -81,6 +81,15 @@ def test_large_groups_of_near_copies_join(spark):
     assert all(got[k] == (0 if k < 700 else k) for k in texts)
 
 
+def test_linked_pairs_inside_a_large_family_are_found(spark):
+    form = some_words(5, 120)
+    # Any two texts share 83% of their shingles, and those of a pair 93%.
+    texts = {k: " ".join([*form, *some_words(10_000 + k // 2, 7), *some_words(20_000 + k, 5)]) for k in range(800)}
+    got = {r.doc_id: r.component_id for r in near_duplicates.near_duplicates(table(spark, texts), 3, 85).collect()}
+    assert all(got[k] in (k, k - k % 2) for k in texts)
+    assert sum(got[k] == k - 1 for k in range(1, 800, 2)) >= 396
+
+
 def test_repeated_passages_go_and_the_first_stays(spark):
     passage = [" ".join(some_words(k, 12)) for k in range(10, 18)]
     own = {k: [" ".join(some_words(100 * k + i, 9)) for i in range(6)] for k in range(1, 31)}
