@@ -48,12 +48,13 @@ class WordCachedEncoder:
     A byte-pair tokenizer that splits text before merging never merges across the
     place before a single space, or between letters and other characters. Texts are
     cut there and each distinct piece is encoded once. Texts with runs of white space
-    go through the tokenizer whole.
+    or with a token added to the vocabulary, such as an end mark, go through the
+    tokenizer whole.
     """
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        self.added = [x.content for x in self.tokenizer.get_added_tokens_decoder().values()]
         self.model = self.tokenizer.model
         self.known: dict[str, bytes] = {}
         self.parts: dict[str, bytes] = {}
@@ -72,7 +73,7 @@ class WordCachedEncoder:
         return [self._text(text) if text else b"" for text in texts]
 
     def _text(self, text: str) -> bytes:
-        if _has_runs(text):
+        if _has_runs(text) or any(x in text for x in self.added):
             return self._call([text])[0]
         first, *words = text.split(" ")
         ids = list(map(self.known.get, words))

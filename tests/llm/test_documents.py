@@ -8,6 +8,7 @@ import zlib
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from basketlens.llm import block_codec, language_model, line_chunks, mixing, near_duplicates, packing, token_files, toxicity
 from basketlens.llm.tokens import WordCachedEncoder, tokenizer_path
@@ -38,9 +39,9 @@ def odd(spark):
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_cached_encoding_equals_the_tokenizer(name):
     own = WordCachedEncoder(tokenizer_path(name))
-    texts = ["", "a", " a  b\n\nc ", "It's we'll O'S", "é ́x İ ΑΣ ΑΣ.", "the&&& 12a3 ½x", "<|endoftext|> x", "日本 語，a b",
+    texts = ["", "a", " a  b\n\nc ", "It's we'll O'S", "é ́x İ ΑΣ ΑΣ.", "the&&& 12a3 ½x", "<|endoftext|> x", "a<|endoftext|>b <|startoftext|>", "日本 語，a b",
              "a\tb c\0d", " ".join(some_words(3, 500))]
-    found = own.tokenizer.encode_batch(texts, add_special_tokens=False)
+    found = Tokenizer.from_file(tokenizer_path(name)).encode_batch(texts, add_special_tokens=False)
     assert own.encode([*texts, None]) == [np.array(x.ids, "<u4").tobytes() for x in found] + [b""]
 
 
@@ -55,7 +56,7 @@ def test_block_files_round_trip():
 def test_token_files_hold_every_document_in_order(spark, odd):
     path, folder = tokenizer_path("byte_bpe_50k.json"), run_folder(spark, "test-ids")
     files = token_files.write_token_files(odd, folder, path, 2)
-    start, plain = 0, WordCachedEncoder(path).tokenizer
+    start, plain = 0, Tokenizer.from_file(path)
     for row, got in zip(odd.orderBy("doc_id").collect(),
                         token_files.read_token_digests(spark, folder, files).orderBy("doc_id").collect(), strict=True):
         ids = np.array([*plain.encode(row.text or "", add_special_tokens=False).ids, 2], "<u4")
