@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from basketlens.llm import (
-    language_model, line_chunks, mixing, near_duplicates, nearest, packing, token_files, toxicity, vector_duplicates,
+    exact_search, language_model, line_chunks, mixing, near_duplicates, nearest, packing, token_files, toxicity,
+    vector_duplicates, whitening,
 )
+from basketlens.llm.grid_vectors import grid_vectors
 from basketlens.llm.tokens import tokenizer_path
 from basketlens.operators.common import run_folder
 
@@ -61,3 +63,13 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
 def scored_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Log-probability of every document under the word model and under word frequencies."""
     return language_model.language_scores(_table(spark, folder, "documents"))
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding on the 16 leading principal components, each scaled to variance 1."""
+    return whitening.whitened(grid_vectors(_table(spark, folder, "embeddings"), 64))
+
+
+def largest_inner_products(spark: SparkSession, folder: str) -> DataFrame:
+    """The five vectors with the largest inner product with every fiftieth embedding, without error."""
+    return exact_search.largest_products(grid_vectors(_table(spark, folder, "embeddings"), 256), "vec_id % 50 = 0")
