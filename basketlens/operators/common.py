@@ -46,6 +46,18 @@ def run_folder(spark: SparkSession, name: str) -> str:
     return os.path.join(workspace(spark), "runs", f"{name}-{uuid.uuid4().hex[:12]}")
 
 
+def for_each_group(report: DataFrame, groups: list[tuple], counts=()) -> DataFrame:
+    """One row for each of ``groups``, whether or not ``report`` has one.
+
+    ``groups`` holds values of the report's first columns.  A missing group has
+    0 in the columns named in ``counts`` and null in the others.
+    """
+    keys = report.schema.fields[:len(groups[0])]
+    listed = report.sparkSession.createDataFrame(groups, ", ".join(f"{k.name} {k.dataType.simpleString()}" for k in keys))
+    joined = listed.join(report, [k.name for k in keys], "left").select(*report.columns)
+    return joined.fillna(0, list(counts)) if counts else joined
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write an intermediate table to a folder of its own and read it back.
 

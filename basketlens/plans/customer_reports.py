@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from basketlens.functions import labels as L
 from basketlens.functions.numeric import half_even_decimal, safe_ratio
+from basketlens.operators.common import for_each_group
 from basketlens.operators.ordering import exclusive_prefix_sums
 from basketlens.plans.pipeline import ready_rows
 
@@ -163,12 +164,14 @@ def box_summary_report(ready: DataFrame) -> DataFrame:
     iqr = F.col("q3") - F.col("q1")
     lo = F.col("q1") - 1.5 * iqr
     hi = F.col("q3") + 1.5 * iqr
-    return (joined.groupBy("metric", "flag", "q1", "median", "q3")
+    found = (joined.groupBy("metric", "flag", "q1", "median", "q3")
             .agg(F.min(F.when(F.col("value") >= lo, F.col("value"))).alias("lower_whisker"),
                  F.max(F.when(F.col("value") <= hi, F.col("value"))).alias("upper_whisker"),
                  F.count_if((F.col("value") < lo) | (F.col("value") > hi)).alias("outliers"))
             .select("metric", "flag", "q1", "median", "q3", "lower_whisker", "upper_whisker",
                     "outliers"))
+    groups = [(metric, flag) for metric in ("purchase_amount", "est_annual_value") for flag in (True, False)]
+    return for_each_group(found, groups, ["outliers"])
 
 
 # Named jobs ---------------------------------------------------------------

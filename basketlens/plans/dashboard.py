@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from basketlens.functions import labels as L
 from basketlens.functions.numeric import safe_ratio
-from basketlens.operators.common import stored
+from basketlens.operators.common import for_each_group, stored
 from basketlens.operators.ordering import exclusive_prefix_sums
 from basketlens.plans.pipeline import fact_rows, ready_rows
 
@@ -107,7 +107,8 @@ def engagement_value_report(fact: DataFrame) -> DataFrame:
                           avg_annual_value().alias("avg_annual_value"))
                      .select(F.lit(flag).alias("flag_name"), "flag_value", "avg_order_value",
                              "avg_annual_value"))
-    return parts[0].unionByName(parts[1])
+    flags = [(name, value) for name in ("received_discount", "is_subscriber") for value in (True, False)]
+    return for_each_group(parts[0].unionByName(parts[1]), flags)
 
 
 def category_item_matrix_report(fact: DataFrame) -> DataFrame:

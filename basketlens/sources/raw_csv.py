@@ -26,7 +26,11 @@ from pyspark.sql import functions as F
 from basketlens.functions.labels import SNAPSHOT_HEADERS
 
 # A CSV field after its comma: a quoted run (with doubled quotes inside) or an unquoted run.
-CSV_FIELD_PATTERN = r',("(?:[^"]|"")*"|[^,]*)'
+# The possessive quantifiers keep no state per character, so a field may have any length.
+CSV_FIELD_PATTERN = r',("(?:[^"]++|"")*+"|[^,]*+)'
+
+# Numbers as text: digits with an optional sign, fraction and exponent, but no type suffix or word.
+NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
 # Field text read as missing.
 NULL_TOKENS = ["", "NA", "NaN"]
@@ -46,9 +50,9 @@ def split_csv(line: Column) -> Column:
     raw = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(CSV_FIELD_PATTERN), 1)
 
     def unquote(f: Column) -> Column:
-        inner = F.regexp_extract(f, r'^"(.*)"$', 1)
-        return (F.when(f.rlike(r'^".*"$'), F.replace(inner, F.lit('""'), F.lit('"')))
-                .otherwise(f))
+        quoted = f.startswith('"') & f.endswith('"') & (F.length(f) > 1)
+        inner = F.substring(f, F.lit(2), F.length(f) - 2)
+        return F.when(quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(f)
 
     return F.transform(raw, unquote)
 
@@ -110,7 +114,7 @@ def parse_extract_files(files: DataFrame) -> ParsedExtract:
                                              | F.col(name).try_cast(TYPES[name]).isNull())
             reasons.append((bad, f"not_whole_number:{name}"))
         elif h in DECIMAL_HEADERS:
-            bad = F.col(name).isNotNull() & F.col(name).try_cast("double").isNull()
+            bad = F.col(name).isNotNull() & ~F.col(name).rlike(NUMBER_PATTERN)
             reasons.append((bad, f"not_a_number:{name}"))
     reason = None
     for cond, text in reasons:

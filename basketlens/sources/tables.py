@@ -26,6 +26,9 @@ ORDER_LINE_COLUMNS = [
     "promo_code_used", "shipping_type", "payment_method", "ordered_at", "received_at",
 ]
 
+# The customer number that all guest checkouts share; it stands for no one customer.
+GUEST_ACCOUNT = 99999999
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Location of table ``name`` in ``data_dir`` (``name.parquet`` or ``name``)."""
