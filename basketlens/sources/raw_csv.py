@@ -78,6 +78,47 @@ def header_audit(files: DataFrame) -> DataFrame:
     return names.select("file_name", "column_name", status.alias("status"), "file_accepted")
 
 
+def column_name(header: Column) -> Column:
+    """The name of any header: 'Purchase Amount (USD)' becomes purchase_amount.
+
+    Case, a '(usd)' suffix, punctuation and the kind of white space don't matter.
+    """
+    space = r"[\s\p{Z}]"
+    name = F.regexp_replace(F.lower(F.regexp_replace(header, f"^{space}+|{space}+$", "")), rf"{space}*\(usd\)", "")
+    return F.regexp_replace(F.regexp_replace(name, rf"[^\p{{L}}\p{{N}}_\s\p{{Z}}]", ""), f"{space}+", "_")
+
+
+@dataclass
+class OpenDelivery:
+    cells: DataFrame
+    quarantine: DataFrame
+    rejected: DataFrame
+
+
+def parse_open_files(files: DataFrame) -> OpenDelivery:
+    """Fields of files with any columns, as rows (file_name, line_no, column_name, value).
+
+    A file is rejected whole where two headers share a name, a name is empty or
+    line 1 is absent; ``rejected`` tells the headers at fault.  Blank lines and
+    lines with too few or too many fields are quarantined.
+    """
+    headers = file_headers(files).select("file_name", "header", F.transform("header", column_name).alias("names"))
+    at_fault = F.filter("header", lambda h: (column_name(h) == "") | (F.size(F.filter("names", lambda n: n == column_name(h))) > 1))
+    headers = headers.withColumn("at_fault", at_fault)
+    known = files.select("file_name").distinct().join(headers, "file_name", "left")
+    rejected = known.where(F.col("names").isNull() | (F.size("at_fault") > 0)).select(
+        "file_name", F.when(F.col("names").isNull(), "no_header").otherwise("unclear_names").alias("reason"), F.col("at_fault").alias("headers"))
+    accepted = headers.where(F.size("at_fault") == 0).select("file_name", "names")
+    lines = files.where(F.col("line_no") > 1).select("file_name", "line_no", strip_cr(F.col("line")).alias("line")) \
+        .join(accepted, "file_name").withColumn("fields", split_csv(F.col("line")))
+    reason = F.when(F.trim("line") == "", "blank_line").when(F.size("fields") != F.size("names"), "field_count")
+    lines = lines.withColumn("reason", reason)
+    value = F.when(~F.col("c.fields").isin(NULL_TOKENS), F.col("c.fields"))
+    cells = lines.where(F.col("reason").isNull()).select("file_name", "line_no", F.explode(F.arrays_zip("names", "fields")).alias("c")) \
+        .select("file_name", "line_no", F.col("c.names").alias("column_name"), value.alias("value"))
+    return OpenDelivery(cells, lines.where(F.col("reason").isNotNull()).select("file_name", "line_no", "reason", "line"), rejected)
+
+
 @dataclass
 class ParsedExtract:
     rows: DataFrame

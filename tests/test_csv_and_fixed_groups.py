@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from basketlens.functions.labels import SNAPSHOT_HEADERS
 from basketlens.plans import customer_reports, dashboard, reports
+from basketlens.plans.ingest import ingest_open_files
 from basketlens.sources import sinks
 from basketlens.sources.raw_csv import parse_extract_files
 
@@ -33,6 +34,22 @@ def test_only_plain_numbers_are_ratings(spark):
     assert [r.reason for r in parsed.quarantine.collect()] == ["not_a_number:review_rating"] * len(bad)
 
 
+def test_any_header_gets_a_name_and_collisions_reject_the_file(spark, scratch_dir):
+    files = {"a.csv": [" Purchase Amount (USD) ,Store\tNote,ÄGE!,x_1\r", '1,"a, b",NA,\r', "", "1,2", "1,2,3,4"],
+             "b.csv": ["Age,AGE ,ok", "1,2,3"], "c.csv": ["ok,(USD)", "1,2"]}
+    rows = [(name, n, line) for name, lines in files.items() for n, line in enumerate(lines, 1)] + [("d.csv", 2, "1,2")]
+    table = spark.createDataFrame(rows, "file_name string, line_no long, line string")
+    cells = ingest_open_files(table, os.path.join(scratch_dir, "open"))
+    got = {(r.line_no, r.column_name): r.value for r in cells.collect()}
+    assert got == {(2, "purchase_amount"): "1", (2, "store_note"): "a, b", (2, "äge"): None, (2, "x_1"): None,
+                   (5, "purchase_amount"): "1", (5, "store_note"): "2", (5, "äge"): "3", (5, "x_1"): "4"}
+    written = lambda name: spark.read.parquet(os.path.join(scratch_dir, "open", name))
+    assert {(r.file_name, r.reason, tuple(r.headers or ())) for r in written("rejected").collect()} == {
+        ("b.csv", "unclear_names", ("Age", "AGE ")), ("c.csv", "unclear_names", ("(USD)",)), ("d.csv", "no_header", ())}
+    assert {(r.line_no, r.reason) for r in written("quarantine").collect()} == {(3, "blank_line"), (4, "field_count")}
+    assert written("rows").where("`_line:no` = 5").select("purchase_amount", "store_note", "äge").first()[:] == ("1", "2", "3")
+
+
 def test_texts_come_back_from_csv(spark, scratch_dir):
     texts = ["a\nb", "a\r\nb", "\r", "\n", 'say "hi",\n"x"', "", None, " pad ", "\\", "é☂", "NA"]
     rows = spark.createDataFrame([(k, t) for k, t in enumerate(texts)], "k int, t string")
