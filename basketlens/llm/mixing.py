@@ -135,8 +135,9 @@ def mixed_blocks(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
         slots = sure.union(hit.select(
             "shard", "source_no", "blocks", (F.col("shards") * F.col("whole") + F.row_number().over(order) - 1).alias("first"),
             F.lit(1).cast("long").alias("count")))
-    slots = slots.repartition("shard", "source_no") \
-        .mapInArrow(_slots, "shard long, source_no long, turn long, block long")
+    # Stored, so that the join below is planned by the number of slots, not by that of the rows they come from.
+    slots = stored(slots.repartition("shard", "source_no")
+                   .mapInArrow(_slots, "shard long, source_no long, turn long, block long"), "slots")
     begin, end = F.col("start"), F.col("start") + F.col("size")
     edge = F.col("inner") * BLOCK_WORDS
     spans = laid.join(runs, ["source_no", "bucket"]) \

@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import zlib
 from bisect import bisect_left, insort
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -28,8 +28,6 @@ from basketlens.llm.tokens import encoder
 
 #: Tokens that are packed together in one task.
 GROUP_TOKENS = 8_000_000
-#: Sequences that the search fails to fill others from, one after the other, before it ends.
-PATIENCE = 20
 _PIECE = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 
@@ -67,43 +65,81 @@ def best_fit(sizes: list[int], room: int) -> list[list[int]]:
     return bins
 
 
-def _exchange(source: list[int], target: list[int], room: int, sizes: list[int]) -> tuple[list[int], list[int]] | None:
-    """The move or swap that fills the target most: what it gets, and what it gives back."""
-    best, found = 0, None
-    gifts = [[a] for a in source] + [[a, b] for n, a in enumerate(source) for b in source[:n]]
-    for gift in gifts:
-        more = sum(sizes[a] for a in gift)
-        for back in ([], *([c] for c in target)):
-            gain = more - sum(sizes[c] for c in back)
-            if best < gain <= room:
-                best, found = gain, (gift, back)
-    return found
+def _gifts(source: list[int], sizes: list[int]) -> dict[int, list[int]]:
+    """One piece or two of a bin for each number of tokens that they can have together."""
+    one = {sizes[a]: a for a in source}
+    several = {size: [a for a in source if sizes[a] == size][:2] for size in one}
+    two = {x + y: [one[x], one[y]] for x in one for y in one if x < y}
+    two |= {2 * size: own for size, own in several.items() if len(own) == 2}
+    return two | {size: [a] for size, a in one.items()}
+
+
+class _Targets:
+    """Bins with room, as flat arrays: every size of piece that a bin could give back, zero included."""
+
+    def __init__(self, bins: list[list[int]], sizes: list[int], room: int):
+        self.sizes, self.room = sizes, room
+        self.owner, self.back, self.free = np.zeros((3, 0), np.int64)
+        self.put(bins, range(len(bins)))
+
+    def put(self, bins: list[list[int]], changed: Iterable[int]) -> None:
+        """Enter the bins' pieces anew; bins that are full or empty have no entry."""
+        changed = list(changed)
+        keep = ~np.isin(self.owner, changed)
+        rows = []
+        for k in changed:
+            free = self.room - sum(self.sizes[i] for i in bins[k])
+            if bins[k] and free:
+                rows += [(k, size, free) for size in {0, *(self.sizes[i] for i in bins[k])}]
+        new = np.array(rows, np.int64).reshape(-1, 3).T
+        self.owner, self.back, self.free = (np.concatenate((old[keep], add)) for old, add in
+                                            zip((self.owner, self.back, self.free), new, strict=True))
+
+    def exchange(self, source: int, fill: int, gifts: np.ndarray) -> tuple[int, int, int] | None:
+        """The target, tokens given and tokens taken back that leave a fuller bin with the least room."""
+        gain = gifts[:, None] - self.back
+        good = (gain > 0) & (gain <= self.free) & (self.owner != source) & (self.room - self.free >= fill)
+        if not good.any():
+            return None
+        gift, entry = np.unravel_index(np.where(good, self.free - gain, self.room + 1).argmin(), gain.shape)
+        return int(self.owner[entry]), int(gifts[gift]), int(self.back[entry])
 
 
 def swap_search(bins: list[list[int]], sizes: list[int], room: int) -> list[list[int]]:
-    """Empty bins by moves and swaps that raise the sum of squared fills."""
+    """Empty bins by moves and swaps that raise the sum of squared fills.
+
+    The least filled bin gives pieces away until it is empty or no other bin can gain
+    from it. All of a bin's exchanges with all others are looked up at once. Once every
+    bin had its turn, all are tried again for as long as that empties bins.
+    """
+    bins = [list(b) for b in bins]
     fill = [sum(sizes[i] for i in b) for b in bins]
     least = -(-sum(fill) // room)
-    stuck: set[int] = set()
-    alive = set(range(len(bins)))
-    failures = 0
-    while len(alive) > least and failures < PATIENCE and (open_ := alive - stuck):
-        source = min(open_, key=lambda k: (fill[k], k))
-        changed = False
-        for k in sorted((k for k in alive if k != source and fill[source] <= fill[k] < room), key=lambda k: -fill[k]):
-            while bins[source] and (found := _exchange(bins[source], bins[k], room - fill[k], sizes)):
-                gift, back = found
-                bins[source] = [i for i in bins[source] if i not in gift] + back
-                bins[k] = [i for i in bins[k] if i not in back] + gift
-                moved = sum(sizes[i] for i in gift) - sum(sizes[i] for i in back)
-                fill[source], fill[k], changed = fill[source] - moved, fill[k] + moved, True
-            if not bins[source]:
-                alive.discard(source)
+    targets = _Targets(bins, sizes, room)
+    todo: set[int] = set()
+    alive, before = len(bins), len(bins) + 1
+    while alive > least:
+        if not todo:
+            if alive == before:
                 break
-        failures = 0 if changed else failures + 1
-        if not changed:
-            stuck.add(source)
-    return [bins[k] for k in sorted(alive)]
+            before, todo = alive, {k for k in range(len(bins)) if 0 < fill[k] < room}
+            continue
+        source = min(todo, key=lambda k: (fill[k], k))
+        gifts = _gifts(bins[source], sizes)
+        found = targets.exchange(source, fill[source], np.array(list(gifts)))
+        if found is None:
+            todo.discard(source)
+            continue
+        target, given, taken = found
+        back = [next(i for i in bins[target] if sizes[i] == taken)] if taken else []
+        bins[source] = [i for i in bins[source] if i not in gifts[given]] + back
+        bins[target] = [i for i in bins[target] if i not in back] + gifts[given]
+        fill[source], fill[target] = fill[source] - given + taken, fill[target] + given - taken
+        targets.put(bins, (source, target))
+        if not bins[source]:
+            todo.discard(source)
+            alive -= 1
+    return [b for b in bins if b]
 
 
 def _packer(room: int):

@@ -16,8 +16,9 @@ _UNSAFE = regex.compile(r"\s\s|\s\Z")
 #: White space other than the space and the line break, which few texts have.
 _RARE_SPACES = "\t\r\v\f\x1c\x1d\x1e\x1f\x85\xa0\u1680\u2028\u2029\u202f\u205f\u3000" + "".join(map(chr, range(0x2000, 0x200B)))
 _DOUBLE_SPACES = ("  ", " \n", "\n ", "\n\n")
-#: Words in which letters may belong together with what follows them.
-_JOINED = regex.compile(r"['\p{M}]")
+#: Words in which letters may belong together with what follows them. In lower case,
+#: the capital I with a dot ends in a combining mark.
+_JOINED = regex.compile(r"['\p{M}\u0130]")
 _PARTS = regex.compile(r" ?\p{L}+|\P{L}+")
 #: Latin letters that no normalisation joins or changes in length.
 _LATIN = regex.compile(r" ?[A-Za-z\u00C0-\u00D6\u00D8-\u00F6\u00F8-\u012F]+")

@@ -40,7 +40,7 @@ def odd(spark):
 def test_cached_encoding_equals_the_tokenizer(name):
     own = WordCachedEncoder(tokenizer_path(name))
     texts = ["", "a", " a  b\n\nc ", "It's we'll O'S", "é ́x İ ΑΣ ΑΣ.", "the&&& 12a3 ½x", "<|endoftext|> x", "a<|endoftext|>b <|startoftext|>", "日本 語，a b",
-             "a\tb c\0d", " ".join(some_words(3, 500))]
+             "İ. Melih İ, İİ' x İ", "a\tb c\0d", " ".join(some_words(3, 500))]
     found = Tokenizer.from_file(tokenizer_path(name)).encode_batch(texts, add_special_tokens=False)
     assert own.encode([*texts, None]) == [np.array(x.ids, "<u4").tobytes() for x in found] + [b""]
 
@@ -152,6 +152,34 @@ def test_swaps_empty_a_bin_that_best_fit_leaves():
     assert len(bins) == 2 and sorted(i for b in bins for i in b) == list(range(5))
 
 
+def fewest_bins(sizes: list[int], room: int) -> int:
+    """The true optimum: for each subset of pieces, the fewest bins and then the least filled last one."""
+    best = [(0, room)]
+    for subset in range(1, 1 << len(sizes)):
+        options = []
+        for i, size in enumerate(sizes):
+            if subset >> i & 1:
+                bins, fill = best[subset ^ 1 << i]
+                options.append((bins, fill + size) if fill + size <= room else (bins + 1, size))
+        best.append(min(options))
+    return best[-1][0]
+
+
+def test_packing_comes_near_the_optimum():
+    draw, more = np.random.default_rng(6), 0
+    for _ in range(150):
+        sizes = draw.integers(1, 60, draw.integers(1, 9)).tolist()
+        bins = packing.swap_search(packing.best_fit(sizes, 100), sizes, 100)
+        assert sorted(i for b in bins for i in b) == list(range(len(sizes))) and all(sum(sizes[i] for i in b) <= 100 for b in bins)
+        more += len(bins) - fewest_bins(sizes, 100)
+    assert 0 <= more <= 3
+
+
+def test_short_documents_fill_their_sequences():
+    sizes = np.random.default_rng(7).integers(20, 41, 60_000).tolist()
+    assert len(packing.swap_search(packing.best_fit(sizes, 4_096), sizes, 4_096)) == -(-sum(sizes) // 4_096)
+
+
 def test_language_scores_match_plain_counts(spark, odd):
     texts = {k: " ".join(np.random.default_rng(k).choice(["red fox", "blue sea", "old tree"], 30)) for k in range(200)}
     docs = table(spark, texts).union(odd.withColumn("doc_id", F.col("doc_id") + 1_000))
