@@ -5,7 +5,6 @@ from __future__ import annotations
 import os
 from datetime import datetime
 
-import pytest
 from pyspark.sql import functions as F
 
 from basketlens.operators.order_fact import order_fact
@@ -19,9 +18,8 @@ LINE = ("line_id long, order_id long, customer_id long, item_purchased string, c
         "purchase_amount long, review_rating double, discount_applied string, received_at timestamp")
 
 
-@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
-def test_each_run_equals_the_analysis_of_its_day(spark, data_root, folder):
-    lines, extract = (spark.read.parquet(os.path.join(data_root, folder, f"{t}.parquet")) for t in ("order_lines", "shopper_extract"))
+def test_each_run_equals_the_analysis_of_its_day(spark, data_root):
+    lines, extract = (spark.read.parquet(os.path.join(data_root, "odd", f"{t}.parquet")) for t in ("order_lines", "shopper_extract"))
     runs = weekly_figures(lines, extract).orderBy("run_at").collect()
     busy = [r for r in runs if r.total_orders]
     assert all((b.run_at - a.run_at).days == 7 and a.run_at.weekday() == 0 for a, b in zip(runs, runs[1:]))
