@@ -259,8 +259,8 @@ def dense_revenue_rank(fact: DataFrame, member: str, rank_col: str) -> DataFrame
     larger revenue values, counted with an exact prefix sum over the
     distinct revenues rather than a single-task window.
     """
-    per = (fact.where(F.col(member).isNotNull()).groupBy(member)
-           .agg(revenue().alias("revenue")))
+    per = stored(fact.where(F.col(member).isNotNull()).groupBy(member)
+                 .agg(revenue().alias("revenue")), "member-revenue")
     values = (per.where(F.col("revenue").isNotNull()).groupBy("revenue")
               .agg(F.lit(1).alias("one")))
     ranked = exclusive_prefix_sums(values, "revenue", ["one"], descending=True)
