@@ -1,90 +1,129 @@
 """Removal of passages that repeat across documents, by content-defined chunks of lines.
 
 A rolling hash over the hashes of neighbouring lines chooses where chunks end, so the
-same passage is cut alike wherever it stands. Several independent hashes cut the same
-text, so that some chunk starts with the passage's first line. A chunk of two or more
-lines, or one line as long as a passage, that also occurs before is removed; the first
-occurrence by doc_id and line stays. Chunks are told apart by 128 bits of hash over their
-lines' hashes, and lines go only if all lines with their hash have the same bytes.
+same passage is cut alike wherever it stands. A chunk shares its last line with the next
+one, so every two neighbouring lines lie in one chunk. Chunks that occur before are copies
+as a whole. Those that remain are compared by pairs of lines, which finds passages that are
+shorter than a chunk and the lines at the edges of longer ones.
+
+A passage is two or more neighbouring lines, or one line of more than 50 words or at least
+250 characters. Its first occurrence by doc_id and line stays. Lines without letters or
+digits never begin, end or make a passage; they go where they stand inside one. Lines are
+compared by hash first, and go only if all lines with their hash have the same bytes.
 
 Defined cases: null text stays null; a document whose lines all go keeps an empty text;
-rows without doc_id stay as they are; rows with equal doc_id count as one document, and
-lose the same lines.
+rows without doc_id stay as they are; equal rows count as one document, and rows that share
+only their doc_id as several; any names of further columns are fine.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketlens.llm.storage import stored
 
-#: Independent ways to cut, and lines in a chunk on average.
-CUTS, MEAN_LINES = 8, 2
-#: Characters from which one line is a passage by itself.
-LONG_LINE = 250
+#: Lines in a chunk on average.
+MEAN_LINES = 8
+#: A line with more words, or as many characters, is a passage by itself.
+PASSAGE_WORDS, PASSAGE_CHARACTERS = 50, 250
+#: What tells a document from others: its id, and a hash of its text.
+DOCUMENT = ["doc_id", "version"]
 
 
 def _lines(text: Column) -> Column:
     return F.split(text, "\n", -1)
 
 
-def _chunks(cut: int) -> Column:
-    """The chunks of two or more lines that one rolling hash cuts ``h`` into: first line and lines."""
-    before = lambda i: F.when(i > 1, F.element_at("h", (i - 1).cast("int")))
-    ends = F.filter(F.sequence(F.lit(1), F.size("h")), lambda i: (i == F.size("h")) | (
-        F.pmod(F.xxhash64(F.lit(cut), F.coalesce(before(i), F.lit(0)), F.element_at("h", i.cast("int"))),
-               F.lit(MEAN_LINES)) == 0))
-    return F.filter(F.zip_with(F.concat(F.array(F.lit(0)), F.slice(ends, 1, F.size(ends) - 1)), ends,
-                               lambda a, b: F.struct((a + 1).alias("first"), (b - a).alias("lines"))),
-                    lambda x: x.lines > 1)
-
-
-def passage_lines(docs: DataFrame) -> DataFrame:
-    """(doc_id, marks): lines of passages that occur more than once, by number from 1, and whether they occur before."""
-    lines = _lines(F.col("text"))
-    hashes = docs.where("doc_id is not null and text is not null") \
-        .select("doc_id", F.transform(lines, lambda x: F.xxhash64(x)).alias("h"),
-                F.transform(lines, lambda x: F.length(x) >= LONG_LINE).alias("long"))
-    alone = F.transform(F.filter(F.sequence(F.lit(1), F.size("h")), lambda i: F.element_at("long", i.cast("int"))),
-                        lambda i: F.struct(i.alias("first"), F.lit(1).alias("lines")))
-    chunks = hashes.select("doc_id", "h", F.explode(F.array_distinct(F.concat(alone, *map(_chunks, range(CUTS))))).alias("x")) \
-        .select("doc_id", "x.first", "x.lines", F.slice("h", F.col("x.first"), F.col("x.lines")).alias("of")) \
-        .select("doc_id", "first", "lines", F.xxhash64("of").alias("a"), F.xxhash64(F.lit("second"), "of").alias("b"))
-    chunks = stored(chunks, "line-chunks")
-    known = chunks.groupBy("a", "b").agg(F.min("doc_id").alias("keeper"), F.count("*").alias("n")).where("n > 1")
-    found = chunks.join(known.drop("n"), ["a", "b"])
-    origin = found.where("doc_id = keeper").groupBy("a", "b").agg(F.min("first").alias("origin"))
-    found = found.join(origin, ["a", "b"]) \
-        .select("doc_id", "first", "lines",
-                ((F.col("doc_id") != F.col("keeper")) | (F.col("first") != F.col("origin"))).alias("again"))
-    return found.select("doc_id", "again", F.explode(
-        F.sequence(F.col("first"), F.col("first") + F.col("lines") - 1)).alias("line")) \
-        .groupBy("doc_id", "line").agg(F.max("again").alias("again")) \
-        .groupBy("doc_id").agg(F.collect_list(F.struct("line", "again")).alias("marks"))
+def _hash(line: Column) -> Column:
+    return F.xxhash64(line)
+
+
+def _given(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, where the value is computed once, also if lambdas inside refer to it."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def _worded_lines(text: Column) -> Column:
+    """Hash and number, from 1, of each line with letters or digits, and whether it's a passage by itself."""
+    alone = lambda x: (F.length(x) >= PASSAGE_CHARACTERS) | (
+        (F.length(x) > 2 * PASSAGE_WORDS) & (F.regexp_count(x, F.lit(r"\S+")) > PASSAGE_WORDS))
+    found = F.transform(_lines(text), lambda x, i: F.when(
+        x.rlike(r"[\p{L}\p{N}]"), F.struct(_hash(x).alias("h"), (i + 1).alias("at"), alone(x).alias("alone"))))
+    return F.filter(found, lambda x: x.isNotNull())
+
+
+def _chunks(lines: Column) -> Column:
+    """``lines`` cut into chunks, each of which ends with the line that the next begins with."""
+    size = F.size(lines)
+    edges = F.filter(F.sequence(F.lit(1), size), lambda i: (i == 1) | (i == size) | (
+        F.pmod(F.xxhash64(F.get(lines, i - 2).h, F.get(lines, i - 1).h), F.lit(MEAN_LINES)) == 0))
+    return F.when(size == 1, F.array(lines)).when(size > 1, _given(edges, lambda e: F.transform(
+        F.slice(e, 2, F.size(e)), lambda end, k: F.slice(lines, F.get(e, k), end - F.get(e, k) + 1))))
+
+
+def _spans(lines: Column) -> Column:
+    """The shortest passages in a chunk: pairs of neighbouring lines, and lines that are passages by themselves."""
+    span = lambda a, b, second: F.struct(a.h.alias("a"), second.alias("b"), a["at"].alias("first"), b["at"].alias("last"))
+    pairs = F.transform(F.slice(lines, 2, F.size(lines)), lambda x, i: span(F.get(lines, i), x, x.h))
+    # No line follows one by itself; the inverted hash stands in for it.
+    return F.concat(pairs, F.transform(F.filter(lines, lambda x: x.alone), lambda x: span(x, x, F.bitwise_not(x.h))))
+
+
+def _repeated(parts: DataFrame) -> DataFrame:
+    """``parts`` (a, b, first and the document), and whether the same (a, b) occurs before (again) or at all (shared)."""
+    place = F.struct(*DOCUMENT, "first")
+    known = parts.groupBy("a", "b").agg(F.min(place).alias("origin"), F.max(place).alias("end"))
+    return parts.join(known, ["a", "b"]).withColumn("again", place != F.col("origin")) \
+        .withColumn("shared", F.col("origin") != F.col("end")).drop("a", "b", "origin", "end")
+
+
+def passages(docs: DataFrame) -> DataFrame:
+    """(doc_id, version, spans): first and last line of what occurs more than once, and whether it occurs before."""
+    chunks = docs.where("doc_id is not null and text is not null") \
+        .select("doc_id", F.xxhash64("text").alias("version"), _worded_lines(F.col("text")).alias("lines")) \
+        .select(*DOCUMENT, F.explode_outer(_chunks(F.col("lines"))).alias("lines")) \
+        .where((F.size("lines") > 1) | F.get("lines", F.lit(0)).alone) \
+        .select(*DOCUMENT, "lines", F.get("lines", F.lit(0))["at"].alias("first"), F.element_at("lines", -1)["at"].alias("last"),
+                F.xxhash64("lines.h").alias("a"), F.xxhash64(F.lit("second"), "lines.h").alias("b"))
+    chunks = stored(_repeated(stored(chunks, "line-chunks")), "compared-chunks")
+    spans = chunks.where("not again").select(*DOCUMENT, F.explode_outer(_spans(F.col("lines"))).alias("x")).select(*DOCUMENT, "x.*")
+    found = _repeated(stored(spans, "line-pairs")).unionByName(chunks.drop("lines")).where("shared")
+    return found.groupBy(*DOCUMENT).agg(F.collect_set(F.struct("first", "last", "again")).alias("spans"))
+
+
+def _numbers(spans: Column) -> Column:
+    """The numbers of the lines in ``spans``."""
+    return F.array_distinct(F.flatten(F.transform(spans, lambda x: F.sequence(x["first"], x["last"]))))
 
 
 def _ambiguous(marked: DataFrame) -> DataFrame:
-    """(doc_id, __spare): marked lines whose hash stands for different texts, found by comparing their bytes."""
-    lines = marked.where("__marks is not null") \
-        .select("doc_id", _lines(F.col("text")).alias("all"), F.explode("__marks.line").alias("line")) \
-        .select("doc_id", "line", F.element_at("all", F.col("line")).alias("text")).withColumn("h", F.xxhash64("text"))
+    """(doc_id, version, spare): lines in spans whose hash stands for different texts, found by comparing their bytes."""
+    texts = _given(_lines(F.col("doc.text")), lambda all_: F.transform(
+        _numbers(F.col("spans")), lambda i: F.struct(i.alias("line"), F.get(all_, i - 1).alias("text"))))
+    lines = marked.where("spans is not null").select(*DOCUMENT, F.explode_outer(texts).alias("x")) \
+        .select(*DOCUMENT, "x.*").withColumn("h", _hash(F.col("text")))
     false = lines.select("h", "text").distinct().groupBy("h").count().where("count > 1").select("h")
-    return stored(lines.join(false, "h").groupBy("doc_id").agg(F.collect_set("line").alias("__spare")), "ambiguous-lines")
+    return stored(lines.join(false, "h").groupBy(*DOCUMENT).agg(F.collect_set("line").alias("spare")), "ambiguous-lines")
 
 
 def without_repeated_lines(docs: DataFrame) -> DataFrame:
     """``docs`` without repeated passages; n_chars, where there is one, follows the text."""
-    # Each document moves once, next to its marks, whatever the number of marks.
-    marked = stored(docs.join(passage_lines(docs).withColumnRenamed("marks", "__marks").hint("merge"), "doc_id", "left").select(*docs.columns, "__marks"), "marked-lines")
+    # Each document moves once, next to its spans, whatever their number.
+    whole = docs.select(F.struct("*").alias("doc")).select("doc", F.col("doc.doc_id"), F.xxhash64("doc.text").alias("version"))
+    marked = stored(whole.join(passages(docs).hint("merge"), DOCUMENT, "left"), "marked-lines")
     spare = _ambiguous(marked)
-    marked = marked.withColumn("__spare", F.array().cast("array<int>")) if spare.isEmpty() else marked.join(spare, "doc_id", "left")
-    drop = F.transform(F.filter("__marks", lambda x: x.again), lambda x: x.line)
-    drop = F.array_except(drop, F.coalesce("__spare", F.array().cast("array<int>")))
-    marked = marked.withColumn("__drop", drop)
-    kept = F.array_join(F.filter(_lines(F.col("text")), lambda x, i: ~F.array_contains("__drop", i + 1)), "\n")
-    changed = F.coalesce(F.size("__drop") > 0, F.lit(False))
-    columns = {"text": F.when(changed, kept).otherwise(F.col("text"))}
+    none = F.array().cast("array<int>")
+    marked = marked.withColumn("spare", none) if spare.isEmpty() else marked.join(spare, DOCUMENT, "left")
+    drop = F.array_except(_numbers(F.filter("spans", lambda x: x.again)), F.coalesce("spare", none))
+    kept = _given(_lines(F.col("doc.text")), lambda all_: F.array_join(F.transform(
+        F.array_except(F.sequence(F.lit(1), F.size(all_)), F.col("drop")), lambda i: F.get(all_, i - 1)), "\n"))
+    text = F.when(F.size("drop") > 0, kept).otherwise(F.col("doc.text"))
+    marked = marked.select("doc", drop.alias("drop")).select("doc", text.alias("text"), (F.size("drop") > 0).alias("changed"))
+    columns = {name: F.col("doc")[name] for name in docs.columns} | {"text": F.col("text")}
     if "n_chars" in docs.columns:
-        columns["n_chars"] = F.when(changed, F.length(kept).cast(docs.schema["n_chars"].dataType)).otherwise(F.col("n_chars"))
-    return marked.withColumns(columns).select(*docs.columns)
+        columns["n_chars"] = F.when(F.col("changed"), F.length("text").cast(docs.schema["n_chars"].dataType)) \
+            .otherwise(F.col("doc.n_chars"))
+    return marked.select(*(value.alias(name) for name, value in columns.items()))

@@ -91,15 +91,55 @@ def test_linked_pairs_inside_a_large_family_are_found(spark):
     assert sum(got[k] == k - 1 for k in range(1, 800, 2)) >= 396
 
 
+def lines_left(texts: dict[int, str]) -> dict[int, str]:
+    """What stays of each text, by comparing every passage with all before it."""
+    seen, left = set(), {}
+    for k in sorted(texts):
+        lines = texts[k].split("\n")
+        worded = [i for i, line in enumerate(lines) if re.search(r"[^\W_]", line)]
+        spans = [*zip(worded, worded[1:]), *((i, i) for i in worded if len(lines[i]) >= 250 or len(lines[i].split()) > 50)]
+        drop = set()
+        for i, j in spans:
+            passage = (lines[i],) if i == j else (lines[i], lines[j])
+            if passage in seen:
+                drop |= set(range(i, j + 1))
+            seen.add(passage)
+        left[k] = "\n".join(line for i, line in enumerate(lines) if i not in drop)
+    return left
+
+
 def test_repeated_passages_go_and_the_first_stays(spark):
-    passage = [" ".join(some_words(k, 12)) for k in range(10, 18)]
-    own = {k: [" ".join(some_words(100 * k + i, 9)) for i in range(6)] for k in range(1, 31)}
-    texts = {k: "\n".join([*x[:3], *passage, *x[3:]]) for k, x in own.items()}
-    got = {r.doc_id: r for r in line_chunks.without_repeated_lines(table(spark, texts | {90: None, 91: ""})).collect()}
-    assert got[1].text == texts[1] and got[90].text is None and got[91].text == "" and got[2].marks == "x"
-    assert all(set(own[k]) <= set(got[k].text.split("\n")) for k in own)
-    left = [sum(line in passage for line in got[k].text.split("\n")) for k in range(2, 31)]
-    assert np.mean(left) < 1.5 and got[2].n_chars == len(got[2].text)
+    draw = np.random.default_rng(4)
+    passages = [[" ".join(some_words(50 * n + i, 5)) for i in range(n)] for n in (2, 3, 5, 8, 40)]
+    passages += [["a b " * 26], ["", "---", ""], ["x" * 260]]  # by themselves: 52 short words, no words, one long word
+    texts = {}
+    for k in range(1, 121):
+        own = [" ".join(some_words(1_000 * k + i, 4)) for i in range(12)]
+        for at in draw.integers(0, 12, 2):
+            own[at:at] = passages[draw.integers(len(passages))]
+        texts[k] = "\n".join(own)
+    texts |= {200: texts[7], 201: "same\nsame\nsame", 202: "", 203: "one line", 204: "one line", 205: "\n\n", 206: "\n\n"}
+    docs = table(spark, texts | {300: None}).withColumnsRenamed({"marks": "spans", "lang": "doc"})
+    got = {r.doc_id: r for r in line_chunks.without_repeated_lines(docs).collect()}
+    assert got.pop(300).text is None
+    assert {k: r.text for k, r in got.items()} == lines_left(texts)
+    assert all(r.n_chars == len(r.text) and (r.spans, r.doc) == ("x", "en") for r in got.values())
+    assert got[200].text == "" and got[204].text == "one line"
+    assert line_chunks.without_repeated_lines(docs.limit(0)).columns == docs.columns
+
+
+def test_rows_that_share_an_id_lose_only_their_own_repeats(spark):
+    docs = table(spark, {1: "a\nb\nc", 2: "d\na\nb"})
+    docs = docs.union(docs).union(table(spark, {2: "e\nf\ng", None: "a\nb"}))
+    got = sorted((r.doc_id or 0, r.text) for r in line_chunks.without_repeated_lines(docs).collect())
+    assert got == [(0, "a\nb"), (1, "a\nb\nc"), (1, "a\nb\nc"), (2, "d"), (2, "d"), (2, "e\nf\ng")]
+
+
+def test_lines_with_equal_hashes_and_other_bytes_stay(spark, monkeypatch):
+    monkeypatch.setattr(line_chunks, "_hash", lambda line: F.length(line).cast("long"))
+    texts = {1: "aaa\nbbbb\nccccc", 2: "ddd\nbbbb\nccccc"}
+    got = {r.doc_id: r.text for r in line_chunks.without_repeated_lines(table(spark, texts)).collect()}
+    assert got == {1: texts[1], 2: "ddd"}
 
 
 def test_mix_comes_near_its_targets(spark, odd):
