@@ -6,7 +6,10 @@ of its minwise tokens: documents that share the token chosen at a node meet agai
 below it. Small nodes are compared exhaustively by sketches. In large nodes every
 document is compared with a few pivots and branches again, by the tokens that fewest
 pivots have. So texts from one template part by what they have besides it, and those
-that share more than the template stay together. Candidate pairs are confirmed on the
+that share more than the template stay together. Copies that were each edited on their
+own often resemble only their original, so every document of a large node is also
+compared with the node's hubs: the members nearest to what most pivots have in common.
+Candidate pairs are confirmed on the
 full shingle sets, and links join into components. Independent trees repeat the search.
 Outside large nodes the chance to miss a pair at the threshold t is about (1 - t) to the
 power of their number; in a large family it grows as a pair shares less of its own.
@@ -38,6 +41,8 @@ TOKENS = 128
 SMALL_NODE = 200
 #: Documents that every member of a large node is compared with.
 PIVOTS = 8
+#: Members nearest to the common ground of the pivots that every member is compared with too.
+HUBS = 3
 #: Ways by which a document that resembles a pivot goes on.
 BRANCHES = 3
 #: A sketch may show this much less similarity than the pair really has.
@@ -138,8 +143,26 @@ def _forest(i: np.ndarray, j: np.ndarray, size: int) -> tuple[np.ndarray, np.nda
     return i[kept], j[kept]
 
 
+def _common_ground(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each large node the sketch byte that most of its pivots have, place by place."""
+    for batch in batches:
+        pivots = byte_rows(pa.chunked_array([batch["pivot_sketches"]]), PIVOTS * TOKENS).reshape(-1, PIVOTS, TOKENS)
+        votes = np.stack([(pivots == pivots[:, k:k + 1]).sum(1) for k in range(PIVOTS)], 1)
+        ground = np.take_along_axis(pivots, votes.argmax(1)[:, None], 1)[:, 0]
+        yield pa.RecordBatch.from_arrays([batch["path"], pa.array([x.tobytes() for x in ground], pa.binary())],
+                                         ["path", "ground"])
+
+
+def _nearness(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How much of its node's common ground each member has."""
+    for batch in batches:
+        own, ground = (byte_rows(pa.chunked_array([batch[c]]), TOKENS) for c in ("sketch", "ground"))
+        yield pa.RecordBatch.from_arrays([batch["path"], batch["doc_id"], pa.array((own == ground).sum(1))],
+                                         ["path", "doc_id", "nearness"])
+
+
 def _branches(least: float):
-    """The pivot that each member of a large node is most like, and the nodes it goes on to.
+    """The pivot and the hubs that each member of a large node is like, and the nodes it goes on to.
 
     Members with the tokens of all pivots go no further: they are as like the pivots as each other.
     """
@@ -162,14 +185,27 @@ def _branches(least: float):
                                      range(BRANCHES), 1)[:, :BRANCHES]
                 goes = (order >> np.uint64(60) == 0) & (like.max(1) >= least)[:, None]
                 goes[:, 0] = order[:, 0] >> np.uint64(60) < PIVOTS
-                cuts = pa.array(np.concatenate(([0], np.cumsum(goes.sum(1)))), pa.int32())
+                hubs = byte_rows(pa.chunked_array([batch["hub_sketches"]]), HUBS * TOKENS).reshape(-1, HUBS, TOKENS)
+                near = np.column_stack(((hubs == own[:, None]).mean(2) >= least, like[rows, best] >= least))
+                others = np.column_stack((np.array(batch["hubs"].to_pylist(), np.int64).reshape(-1, HUBS), ids[rows, best]))
                 yield pa.RecordBatch.from_arrays(
-                    [batch["doc_id"], pa.array(ids[rows, best]), pa.array(like[rows, best]),
-                     pa.ListArray.from_arrays(cuts, pa.array(mix(order[goes]).view(np.int64)))],
-                    ["doc_id", "pivot", "likeness", "paths"])
+                    [batch["doc_id"], _lists(others, near), _lists(mix(order).view(np.int64), goes)],
+                    ["doc_id", "like", "paths"])
     return run
 
 
+def _lists(values: np.ndarray, chosen: np.ndarray) -> pa.ListArray:
+    """The chosen values of each row as a list."""
+    return pa.ListArray.from_arrays(pa.array(np.concatenate(([0], np.cumsum(chosen.sum(1)))), pa.int32()), pa.array(values[chosen]))
+
+
+def _packed(rows: DataFrame, name: str) -> DataFrame:
+    """Per path the ids of a few documents, and their sketches in one value."""
+    return rows.groupBy("path").agg(F.sort_array(F.collect_list(F.struct("doc_id", "sketch"))).alias("all")) \
+        .select("path", F.col("all.doc_id").alias(f"{name}s"),
+                F.expr("aggregate(all.sketch, cast('' as binary), (x, y) -> concat(x, y))").alias(f"{name}_sketches"))
+
+
 def _search(reps: DataFrame, least: float) -> tuple[DataFrame, list[DataFrame]]:
     """Members of small nodes, and tables of pairs from large nodes."""
     tree = F.explode(F.sequence(F.lit(0), F.lit(TREES - 1)))
@@ -184,15 +220,18 @@ def _search(reps: DataFrame, least: float) -> tuple[DataFrame, list[DataFrame]]:
         if large.isEmpty():
             break
         first = Window.partitionBy("path").orderBy(F.xxhash64("path", "doc_id"))
-        pivots = large.withColumn("place", F.row_number().over(first)).where(F.col("place") <= PIVOTS) \
-            .join(reps.select("doc_id", "sketch"), "doc_id").groupBy("path") \
-            .agg(F.sort_array(F.collect_list(F.struct("doc_id", "sketch"))).alias("all")) \
-            .select("path", F.col("all.doc_id").alias("pivots"),
-                    F.expr("aggregate(all.sketch, cast('' as binary), (x, y) -> concat(x, y))").alias("pivot_sketches"))
-        compared = stored(large.join(reps.select("doc_id", "tokens", "sketch"), "doc_id").join(pivots, "path").mapInArrow(
-            _branches(least), "doc_id long, pivot long, likeness double, paths array<long>"), "pivots")
-        pairs.append(compared.where((F.col("likeness") >= least) & (F.col("doc_id") != F.col("pivot")))
-                     .select(F.least("doc_id", "pivot").alias("a"), F.greatest("doc_id", "pivot").alias("b")))
+        sketches = reps.select("doc_id", "sketch")
+        pivots = stored(_packed(large.withColumn("place", F.row_number().over(first)).where(F.col("place") <= PIVOTS)
+                                .join(sketches, "doc_id"), "pivot"), "pivots")
+        near = large.join(sketches, "doc_id").join(pivots.mapInArrow(_common_ground, "path long, ground binary"), "path") \
+            .mapInArrow(_nearness, "path long, doc_id long, nearness long")
+        nearest = Window.partitionBy("path").orderBy(F.desc("nearness"), "doc_id")
+        hubs = _packed(near.withColumn("place", F.row_number().over(nearest)).where(F.col("place") <= HUBS)
+                       .join(sketches, "doc_id"), "hub")
+        compared = stored(large.join(reps.select("doc_id", "tokens", "sketch"), "doc_id").join(pivots.join(hubs, "path"), "path")
+                          .mapInArrow(_branches(least), "doc_id long, like array<long>, paths array<long>"), "compared")
+        pairs.append(compared.select("doc_id", F.explode("like").alias("other")).where("doc_id <> other")
+                     .select(F.least("doc_id", "other").alias("a"), F.greatest("doc_id", "other").alias("b")).distinct())
         members = compared.select("doc_id", F.explode("paths").alias("path"))
     nodes = small[0]
     for more in small[1:]:

@@ -91,6 +91,17 @@ def test_linked_pairs_inside_a_large_family_are_found(spark):
     assert sum(got[k] == k - 1 for k in range(1, 800, 2)) >= 396
 
 
+def test_copies_that_resemble_only_their_original_join_it(spark):
+    original = some_words(6, 300)
+    # Seven words of each copy are its own: 87% of shingles shared with the original, 76% with another copy.
+    texts = {500: " ".join(original)}
+    for k in range(500):
+        own = {40 * i + (k + 3 * i) % 37: f"w{k}x{i}" for i in range(7)}
+        texts[k] = " ".join(own.get(i, word) for i, word in enumerate(original))
+    got = near_duplicates.near_duplicates(table(spark, texts), 3, 85).collect()
+    assert {r.component_id for r in got} == {0}
+
+
 def lines_left(texts: dict[int, str]) -> dict[int, str]:
     """What stays of each text, by comparing every passage with all before it."""
     seen, left = set(), {}
