@@ -87,3 +87,21 @@ def test_segments_are_named_by_mean_value(spark):
     assert got[0]["segment"] == "Steady mid-tier"
     assert float(got[2]["avg_annual_value"]) == 50.0   # nulls do not count toward the mean
     assert got[2]["customers"] == 2
+
+
+def test_all_kmeans_fits_share_their_passes(spark):
+    rnd = random.Random(5)
+    z = spark.createDataFrame([(i, rnd.gauss(0, 1), rnd.gauss(0, 1)) for i in range(60)], "customer_id long, z_x double, z_y double")
+    tracker = spark.sparkContext.statusTracker()
+    before = len(tracker.getJobIdsForGroup())
+    fitted = fit_kmeans(z, ks=range(2, 7), starts=10, max_iter=2)
+    assert sorted(fitted["models"]) == [2, 3, 4, 5, 6]
+    assert len(tracker.getJobIdsForGroup()) - before < 50      # fewer jobs than fits
+
+
+def test_silhouette_keeps_its_digits_far_from_the_origin(spark):
+    rnd = random.Random(6)
+    rows = [(i, 1e3 + rnd.gauss(0, 1), rnd.gauss(0, 1e-3), i % 3) for i in range(300)]
+    df = spark.createDataFrame(rows, "customer_id long, fx double, fy double, l int")
+    got = silhouettes(df, ["fx", "fy"], ["l"], block_rows=40)
+    assert abs(got.first()["silhouette"] - brute_silhouette([r[1:3] for r in rows], [r[3] for r in rows])) < 1e-7
