@@ -8,7 +8,9 @@ from basketlens.functions.numeric import (
     chi2_upper_tail, erfc, half_even_decimal, ratio_half_up, regularized_gamma_q,
     round_half_even,
 )
+from basketlens.operators import common
 from basketlens.operators.prepare import add_derived_columns
+from basketlens.plans.quality_reports import duplicate_audit_report
 
 
 def one(df):
@@ -85,3 +87,11 @@ def test_half_even_decimal_type(spark):
     row = spark.range(1).select(half_even_decimal(F.lit(2.345), 6, 2).alias("x"))
     assert row.schema["x"].dataType.simpleString() == "decimal(6,2)"
     assert not math.isnan(float(one(row)["x"]))
+
+
+def test_tables_are_dealt_in_more_parts_as_they_grow(spark, monkeypatch):
+    monkeypatch.setattr(common, "PART_ROWS", 10)
+    rows = spark.range(95).selectExpr("id % 19 as customer_id", "id as line_id")
+    assert common.in_parts(rows, "line_id").rdd.getNumPartitions() == 10
+    got = duplicate_audit_report(rows, rows.union(rows.limit(5))).collect()
+    assert [r["surplus"] for r in sorted(got)] == [5, 5, 76, 0]
