@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from basketlens.functions import labels as L
 from basketlens.functions.numeric import safe_ratio
-from basketlens.operators.common import stored
+from basketlens.operators.common import in_parts, stored
 from basketlens.plans.pipeline import fact_rows
 
 SLICERS = ["category", "season", "segment", "age_band", "is_subscriber", "received_discount", "review_rating_imputed"]
@@ -57,10 +57,10 @@ def crossfilter_report(fact: DataFrame, slicers: list[str] | None = None) -> Dat
     """
     slicers = slicers or SLICERS
     sums = {name: F.sum(c) for name, c in _parts().items()}
-    per_combination = fact.groupBy("customer_id", *slicers).agg(*[c.alias(name) for name, c in sums.items()])
+    per_combination = stored(fact.groupBy("customer_id", *slicers).agg(*[c.alias(name) for name, c in sums.items()]), "combinations")
     selections = F.array(F.struct(F.lit(None).cast("string").alias("slicer"), F.lit(None).cast("string").alias("value")),
                          *[F.struct(F.lit(s).alias("slicer"), F.col(s).cast("string").alias("value")) for s in slicers])
-    per_customer = (per_combination.select("customer_id", *sums, F.explode(selections).alias("_s"))
+    per_customer = (in_parts(per_combination, "customer_id").select("customer_id", *sums, F.explode(selections).alias("_s"))
                     .groupBy("_s.slicer", "_s.value", "customer_id").agg(*[F.sum(name).alias(name) for name in sums]))
     count = lambda name: F.count_if((F.col(name) > 0) & F.col("customer_id").isNotNull()) if name in CUSTOMER_PARTS else F.sum(name)
     cells = per_customer.groupBy("slicer", "value").agg(F.count("customer_id").alias("total_customers"),
