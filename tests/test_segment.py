@@ -3,6 +3,7 @@ import random
 import numpy as np
 from pyspark.sql import functions as F
 
+from basketlens.operators import segment
 from basketlens.operators.segment import assign, fit_kmeans, name_segments, silhouettes, standardise
 
 
@@ -105,3 +106,19 @@ def test_silhouette_keeps_its_digits_far_from_the_origin(spark):
     df = spark.createDataFrame(rows, "customer_id long, fx double, fy double, l int")
     got = silhouettes(df, ["fx", "fy"], ["l"], block_rows=40)
     assert abs(got.first()["silhouette"] - brute_silhouette([r[1:3] for r in rows], [r[3] for r in rows])) < 1e-7
+
+
+def test_silhouette_sums_whole_numbers_by_grid(spark, monkeypatch):
+    rnd = random.Random(7)
+    rows = [(i, rnd.randint(18, 30), rnd.randint(1, 12), rnd.choice([1.5, 2.25, 7.0]), i % 3) for i in range(900)]
+    rows += [(1000 + i, 25, 50_000 + 9_000 * i, 2.25, i % 2) for i in range(4)]       # far beside the grid
+    z = standardise(spark.createDataFrame(rows, "customer_id long, a int, b int, c double, l int"), ["a", "b", "c"])
+    labelled = z.join(spark.createDataFrame([(r[0], r[4], r[0] % 2) for r in rows], "customer_id long, l int, m int"), "customer_id")
+    alone, points = [], labelled.collect()
+    compare = segment._side_by_side
+    monkeypatch.setattr(segment, "PAIR_WORK", 1e4)      # a grid pays for few points too
+    monkeypatch.setattr(segment, "_side_by_side", lambda df, *blocks: alone.append("row" not in df.columns) or compare(df, *blocks))
+    got = {r["label"]: r["silhouette"] for r in silhouettes(labelled, ["z_a", "z_b", "z_c"], ["l", "m"], block_rows=300).collect()}
+    assert alone == [False, True]
+    for label in ("l", "m"):
+        assert abs(got[label] - brute_silhouette([(p["z_a"], p["z_b"], p["z_c"]) for p in points], [p[label] for p in points])) < 1e-9
