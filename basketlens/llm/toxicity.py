@@ -6,7 +6,8 @@ swapped for another of its kind, and the training penalises every change this ma
 the score, so that neutral mentions don't count as toxic.
 
 The model is fitted on a bounded sample of labelled rows (``SAMPLE``); scoring covers
-every whole text. Only the text enters a score.
+every whole text. Only the text enters a score. Features are counted in tasks, and only
+those tied to the label, or to a mention, reach the driver.
 
 Defined cases: null and empty texts get the score of a text without known words; rows
 with equal doc_id are scored one by one; without labelled rows every score is 0.5.
@@ -23,6 +24,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from basketlens.llm.storage import stored
 from basketlens.llm.words import LETTER_BYTES, Words, text_slices, words_of
 
 #: Labelled rows used for fitting, at most, chosen by a hash of doc_id.
@@ -69,26 +71,47 @@ def _text_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         for _, _, data, offsets in text_slices(batch["text"]):
             words = words_of(data, offsets, LETTER_BYTES, BEGINNINGS)
             for a, b in zip(words.firsts[:-1], words.firsts[1:], strict=True):
-                found.append(np.unique(np.concatenate([x[a:b] for x in (words.hashes, *words.prefixes)])).tobytes())
-        yield pa.RecordBatch.from_arrays([batch["toxic"], pa.array(found, pa.binary())], ["toxic", "features"])
+                found.append(np.unique(np.concatenate([x[a:b] for x in (words.hashes, *words.prefixes)])).view(np.int64))
+        yield pa.RecordBatch.from_arrays([batch["toxic"], pa.array(found, pa.list_(pa.int64()))], ["toxic", "features"])
+
+
+def _places(features: np.ndarray):
+    """Where each text's features stand among the sorted ``features``; others are left out."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = []
+            for row in batch["features"]:
+                codes = row.values.to_numpy().view(np.uint64)
+                place = np.searchsorted(features, codes)
+                found.append(place[place < np.searchsorted(features, codes, "right")].tobytes())
+            yield pa.RecordBatch.from_arrays([batch["toxic"], pa.array(found, pa.binary())], ["toxic", "places"])
+    return run
+
+
+def _telling_features(texts: DataFrame, rate: float, named: np.ndarray) -> np.ndarray:
+    """Sorted codes of the features that are tied to the label, and of those in ``named`` that occur."""
+    seen = F.col("seen")
+    excess = F.col("toxic") - seen * rate
+    rows = texts.select("toxic", F.explode("features").alias("feature")).groupBy("feature") \
+        .agg(F.count(F.lit(1)).alias("seen"), F.sum("toxic").alias("toxic")) \
+        .where((excess * excess / (seen * rate * (1 - rate)) >= EVIDENCE) | F.col("feature").isin(named.view(np.int64).tolist())) \
+        .select("feature").collect()
+    return np.sort(np.array([r.feature for r in rows], np.int64).view(np.uint64))
 
 
 def fit(texts: DataFrame, mentions: tuple[tuple[str, ...], ...] = MENTIONS, swap_penalty: float = SWAP_PENALTY) -> Classifier:
     """Fit on (text, toxic), a table of bounded size."""
-    rows = texts.select("text", "toxic").mapInArrow(_text_features, "toxic int, features binary").collect()
-    if not rows:
+    texts = stored(texts.select("text", "toxic").mapInArrow(_text_features, "toxic int, features array<long>"), "labelled-features")
+    rate = texts.agg(F.avg("toxic")).first()[0]
+    if rate is None:
         return Classifier(np.zeros(0, np.uint64), np.zeros(0), 0.0)
-    labels = np.array([r.toxic for r in rows], float)
-    codes = [np.frombuffer(r.features, np.uint64) for r in rows]
-    owner = np.repeat(np.arange(len(rows)), [len(x) for x in codes])
-    features, place = np.unique(np.concatenate(codes), return_inverse=True)
-    seen, toxic = np.bincount(place, minlength=len(features)), np.bincount(place, labels[owner], len(features))
-    rate = np.clip(labels.mean(), 1e-6, 1 - 1e-6)
+    rate = min(max(rate, 1e-6), 1 - 1e-6)
     swaps = {word: _word_codes(word) for kind in mentions for word in kind}
-    chosen = (toxic - seen * rate) ** 2 / (seen * rate * (1 - rate)) >= EVIDENCE
-    chosen |= np.isin(features, np.concatenate([np.zeros(0, np.uint64), *swaps.values()]))
-    number = np.cumsum(chosen) - 1
-    owner, place, features = owner[chosen[place]], number[place[chosen[place]]], features[chosen]
+    features = _telling_features(texts, rate, np.concatenate([np.zeros(0, np.uint64), *swaps.values()]))
+    rows = texts.mapInArrow(_places(features), "toxic int, places binary").collect()
+    labels = np.array([r.toxic for r in rows], float)
+    places = [np.frombuffer(r.places, np.int64) for r in rows]
+    owner, place = np.repeat(np.arange(len(rows)), [len(x) for x in places]), np.concatenate(places)
     changes = _changes(swaps, mentions, features, owner, place)
     weights, bias = np.zeros(len(features)), float(np.log(rate / (1 - rate)))
     speed, size = np.zeros(len(features) + 1), np.zeros(len(features) + 1)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -189,6 +190,20 @@ def test_classifier_finds_insults_and_spares_mentions(spark):
     assert weight[50.0] < 0.5 * weight[0.0]
 
 
+def test_classifier_keeps_words_that_tell_nothing_off_the_driver(spark):
+    toxic = F.col("id") % 4 == 0
+    word = lambda i: F.translate(F.md5(F.concat_ws("-", "id", i)), "0123456789", "ghijklmnop")  # made up for the test
+    texts = spark.range(400).select(toxic.cast("int").alias("toxic"), F.concat_ws(
+        " ", F.when(toxic, "idiots"), F.array_join(F.transform(F.sequence(F.lit(1), F.lit(1_000)), word), " ")).alias("text"))
+    toxicity._word_codes("idiots")  # fills tables that stay in memory
+    tracemalloc.start()
+    model = toxicity.fit(texts)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert np.isin(toxicity._word_codes("idiots"), model.features).all() and len(model.features) < 1_000
+    assert peak < 5_000_000  # the texts have 1.6 million features, of 8 bytes each
+
+
 def test_packing_places_every_token_once(spark, odd):
     rows = packing.pack_documents(odd, tokenizer_path("word_bpe_49k.json"), size=512).toPandas()
     for _, own in rows.sort_values("offset").groupby("sequence_id"):
